@@ -40,11 +40,17 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     non-null values of this row and every earlier row; null while there are none).
 
     ``order_by`` must order each group totally, so end it with a unique key.
+    Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     groups = list(partition_by)
     order = _cols(order_by)
+    # Range bounds come from a sample whose outcome depends on row order after
+    # upstream shuffles, so the sliced rows are materialised once in the shared
+    # checkpoint folder: the per-slice totals and the local numbering must see
+    # the same slices, also when a lost executor forces a recomputation.
     ranged = (df.repartitionByRange(*_cols(groups), *order)
-              .withColumn(_SLICE, F.spark_partition_id()))
+              .withColumn(_SLICE, F.spark_partition_id())
+              .checkpoint(eager=True))
     local_w = W.partitionBy(*groups, _SLICE).orderBy(*order)
     upto = local_w.rowsBetween(W.unboundedPreceding, W.currentRow)
     local = ranged.withColumn("_local_rn", F.row_number().over(local_w))

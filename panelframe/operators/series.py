@@ -52,13 +52,15 @@ def _values(series: Column) -> Column:
     return F.filter(series, lambda p: p[VALUE].isNotNull())
 
 
-def value_count(series: Column = F.col(SERIES)) -> Column:
-    """Number of non-null values."""
+def value_count(series: Column | None = None) -> Column:
+    """Number of non-null values in ``series`` (the ``series`` column by default)."""
+    series = F.col(SERIES) if series is None else series
     return F.size(_values(series)).cast("bigint")
 
 
-def value_total(series: Column = F.col(SERIES)) -> Column:
+def value_total(series: Column | None = None) -> Column:
     """Exact sum of the non-null values as ``decimal(38,2)``; null if there are none."""
+    series = F.col(SERIES) if series is None else series
     total = F.aggregate(_values(series), F.lit(0).cast(TOTAL),
                         lambda acc, p: (acc + p[VALUE]).cast(TOTAL))
     return F.when(value_count(series) > 0, total)

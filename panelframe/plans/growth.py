@@ -15,7 +15,11 @@ from panelframe.sources.tables import Panel, load_panel
 
 BASE_YEAR, TARGET_YEAR = 2011, 2012
 BAND = (10, 12)
-BY_GROWTH = [F.col("growth_percent").desc(), F.col("country_code").asc()]
+
+
+def by_growth() -> list:
+    """Highest rounded growth first, ties by code."""
+    return [F.col("growth_percent").desc(), F.col("country_code").asc()]
 
 
 def period_growth(spark: SparkSession, data_dir: str,
@@ -41,7 +45,7 @@ def rank_band_global_of(panel: Panel, lo: int = BAND[0], hi: int = BAND[1]) -> D
     clean map row drops out and its rank is not reused.  The band is at most
     ``hi - lo + 1`` rows and is broadcast into the lookup.
     """
-    band = rank_band(_named_growth(panel, BASE_YEAR, TARGET_YEAR), BY_GROWTH, lo, hi)
+    band = rank_band(_named_growth(panel, BASE_YEAR, TARGET_YEAR), by_growth(), lo, hi)
     labelled = keep_lowest(panel.continent_map).join(F.broadcast(band), "country_code")
     return labelled.select("rank_num", "continent_code", "country_code", "country_name",
                            percent(F.col("growth_percent")).alias("growth_percent"))
@@ -59,7 +63,7 @@ def growth_rank_band_by_continent(spark: SparkSession, data_dir: str, lo: int =
     panel = load_panel(spark, data_dir)
     growth = growth_between(panel.per_capita, BASE_YEAR, TARGET_YEAR).join(
         panel_entities(panel), "country_code")
-    band = rank_band(growth, BY_GROWTH, lo, hi, partition_by=["continent_name"], rank="rank")
+    band = rank_band(growth, by_growth(), lo, hi, partition_by=["continent_name"], rank="rank")
     return band.select("rank", "continent_name", "country_code", "country_name",
                        percent(F.col("growth_percent")).alias("growth_percent"))
 
@@ -70,7 +74,7 @@ def growth_rank_band_by_year(spark: SparkSession, data_dir: str, lo: int = BAND[
     panel = load_panel(spark, data_dir)
     named = S.entity_series(panel.per_capita).join(
         panel.countries.select("country_code"), "country_code", "left_semi")
-    band = rank_band(consecutive_growth(named), BY_GROWTH, lo, hi, partition_by=["year"])
+    band = rank_band(consecutive_growth(named), by_growth(), lo, hi, partition_by=["year"])
     return band.select("year", "rank_num", "country_code", "growth_percent")
 
 
@@ -80,4 +84,4 @@ def growth_rank_band_deep(spark: SparkSession, data_dir: str, lo: int = 1001,
     panel = load_panel(spark, data_dir)
     named = growth_between(panel.per_capita, BASE_YEAR, TARGET_YEAR).join(
         panel.countries.select("country_code"), "country_code", "left_semi")
-    return rank_band(named, BY_GROWTH, lo, hi).select("rank_num", "country_code", "growth_percent")
+    return rank_band(named, by_growth(), lo, hi).select("rank_num", "country_code", "growth_percent")

@@ -86,7 +86,8 @@ def reconcile(ranked: DataFrame, claims: DataFrame) -> DataFrame:
     """Audit claimed group leaders against the computed ranking.
 
     ``ranked`` has one row per entity with its group and exact average;
-    ``claims`` is a small table of claimed leaders with money-text values.
+    ``claims`` is a small table of claimed leaders with money-text values;
+    a claim repeated as a whole row counts once.
     Statuses: ``unknown_group`` (no leader for the claimed group),
     ``missing_claim`` (a leader without a claim), ``wrong_entity``,
     ``wrong_value`` (same entity, other two-place value) and ``match``.
@@ -99,7 +100,7 @@ def reconcile(ranked: DataFrame, claims: DataFrame) -> DataFrame:
     claims = bounded_broadcast(claims.select(
         "continent_name",
         F.col("country_code").alias("claimed_code"),
-        parse_money(F.col("avg_gdp_per_capita")).alias("claimed_value")))
+        parse_money(F.col("avg_gdp_per_capita")).alias("claimed_value")).distinct())
     leaders = top_by_average(ranked, GROUP, 1).select(
         "continent_name", F.col("country_code").alias("actual_code"),
         F.col(AVERAGE).cast(TOTAL).alias("actual_value"))
