@@ -83,7 +83,7 @@ def test_leaders_rank_null_averages_last(spark, scratch):
                     continent_map=[("A", "AR"), ("B", "AR"), ("C", "AR")],
                     per_capita=[("A", 2001, 10), ("A", 2002, None), ("B", 2001, 9),
                                 ("B", 2002, 9), ("C", 2001, None)])
-    board = leaders.continent_leaderboard(spark, d).collect()
+    board = leaders.continent_leaderboard(spark, d).orderBy("rank_num").collect()
     assert [(r.rank_num, r.country_code, r.avg_gdp_per_capita) for r in board] == [
         (1, "A", "$10.00"), (2, "B", "$9.00"), (3, "C", "$")]
     assert [r.country_code for r in leaders.continent_leaders(spark, d).collect()] == ["A"]
