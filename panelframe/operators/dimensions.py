@@ -26,9 +26,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     The count stops reading at ``max_rows + 1`` rows.  Past the limit the
     table is joined by a shuffle and adaptive execution picks the strategy.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, reading at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def entity_dimension(countries: DataFrame, clean_map: DataFrame,

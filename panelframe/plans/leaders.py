@@ -92,36 +92,25 @@ def reconcile(ranked: DataFrame, claims: DataFrame) -> DataFrame:
     ``missing_claim`` (a leader without a claim), ``wrong_entity``,
     ``wrong_value`` (same entity, other two-place value) and ``match``.
 
-    The claimed entity's true rank is one plus the number of entities of its
-    group that rank ahead of it, counted by a join of the claims (a checked,
-    broadcast lookup) against the ranking, so no group is numbered in full.
+    The claimed entity's true rank is its number in the group's full ranking,
+    which ``number_rows`` computes without gathering a group; claims then meet
+    the ranking by an equi-join on (group, entity), so no pairs within a group
+    are formed however many claims a group has.
     """
-    order_key = F.struct(F.col(AVG_KEY).isNull(), -F.col(AVG_KEY), F.col("country_code"))
     claims = bounded_broadcast(claims.select(
         "continent_name",
         F.col("country_code").alias("claimed_code"),
         parse_money(F.col("avg_gdp_per_capita")).alias("claimed_value")).distinct())
-    leaders = top_by_average(ranked, GROUP, 1).select(
+    board = leaderboard(ranked, GROUP, rank="_rank")
+    leaders = board.filter(F.col("_rank") == 1).select(
         "continent_name", F.col("country_code").alias("actual_code"),
         F.col(AVERAGE).cast(TOTAL).alias("actual_value"))
-    mine = ranked.select("continent_name", "country_code", AVG_KEY, AVERAGE,
-                         order_key.alias("_key"))
-    # Inner join against the broadcast claims keeps the big side in place; the
-    # outer join that keeps unranked claims is then between two small tables.
-    found = mine.join(claims, (mine["continent_name"] == claims["continent_name"])
-                      & (mine["country_code"] == claims["claimed_code"])).select(
+    found = board.join(claims, (board["continent_name"] == claims["continent_name"])
+                       & (board["country_code"] == claims["claimed_code"])).select(
         claims["continent_name"], "claimed_code",
         F.col(AVERAGE).cast(TOTAL).alias("claimed_true_value"),
-        F.col("_key").alias("_claim_key"))
-    claimed_rows = claims.join(found, ["continent_name", "claimed_code"], "left")
-    ahead = (mine.join(F.broadcast(claimed_rows.select("continent_name", "claimed_code", "_claim_key")),
-                       "continent_name")
-             .filter(F.col("_key") < F.col("_claim_key"))
-             .groupBy("continent_name", "claimed_code").agg(F.count(F.lit(1)).alias("_ahead")))
-    claimed = (claimed_rows.join(ahead, ["continent_name", "claimed_code"], "left")
-               .withColumn("claimed_true_rank",
-                           F.when(F.col("_claim_key").isNotNull(),
-                                  (F.coalesce(F.col("_ahead"), F.lit(0)) + 1).cast("bigint"))))
+        F.col("_rank").alias("claimed_true_rank"))
+    claimed = claims.join(found, ["continent_name", "claimed_code"], "left")
     both = claimed.join(leaders, "continent_name", "full")
     status = (F.when(F.col("actual_code").isNull(), "unknown_group")
               .when(F.col("claimed_code").isNull(), "missing_claim")

@@ -12,8 +12,7 @@ from panelframe.functions.formatting import money, percent
 from panelframe.functions.numeric import exact_mean
 from panelframe.functions.text import contains_any_case, contains_exact, name_in, name_key
 from panelframe.operators import series as S
-from panelframe.operators.dimensions import (bounded_broadcast, enrich,
-                                             panel_entities)
+from panelframe.operators.dimensions import enrich, is_bounded, panel_entities
 from panelframe.operators.ordering import rank_band
 from panelframe.operators.summaries import (all_cohort_histories, bucket,
                                             cohort_history, group_totals,
@@ -55,17 +54,22 @@ def continent_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                          exact_mean(F.col("total"), F.col("reported")).alias("average"))
 
 
-def continent_pivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_pivot_totals(spark: SparkSession, data_dir: str,
+                           max_columns: int = 10_000) -> DataFrame:
     """One row per year, one column per continent code with that continent's total.
 
-    The column list comes from the continents table, whose size is checked, so
-    every continent gets a column, members or not, and no extra pass is needed
-    to discover the values.
+    The column list comes from the continents table, so every continent gets a
+    column, members or not, and no extra pass over the fact is needed to
+    discover the values.  At most ``max_columns`` codes are read to the driver
+    (Spark's own pivot limit); a larger dimension is refused rather than
+    collected.
     """
     panel = load_panel(spark, data_dir)
     codes = [r.continent_code for r in
-             bounded_broadcast(panel.continents).select("continent_code")
-             .orderBy("continent_code").collect()]
+             panel.continents.select("continent_code").distinct()
+             .orderBy("continent_code").limit(max_columns + 1).collect()]
+    if len(codes) > max_columns:
+        raise ValueError(f"more than {max_columns} continent codes; a pivot needs one column each")
     rows = enriched(panel)
     pivot = (rows.groupBy("year").pivot("continent_code", codes)
              .agg(F.sum("gdp_per_capita").cast(TOTAL)))
@@ -122,12 +126,15 @@ def entity_share_of_continent(spark: SparkSession, data_dir: str,
     """Each country's percent share (a double) of its continent's total for the year."""
     panel = load_panel(spark, data_dir)
     rows = enriched(panel, year).filter(F.col("gdp_per_capita").isNotNull())
-    # One total per continent: no more rows than the continents table, whose
-    # size the enrichment checked, so the totals are broadcast back.
+    # One total per continent: no more rows than the continents table, so the
+    # totals are broadcast back when that table is within the broadcast limit
+    # and the per-country rows stay where they are.
     totals = rows.groupBy("continent_name").agg(F.sum("gdp_per_capita").alias("_sum"))
+    if is_bounded(panel.continents):
+        totals = F.broadcast(totals)
     share = F.when(F.col("_sum") != 0,
                    F.col("gdp_per_capita").cast("double") * 100.0 / F.col("_sum").cast("double"))
-    return (rows.join(F.broadcast(totals), "continent_name")
+    return (rows.join(totals, "continent_name")
             .select("continent_name", "country_code", "gdp_per_capita",
                     share.alias("share_percent")))
 
