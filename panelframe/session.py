@@ -33,10 +33,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_root(spark: SparkSession) -> str:
     """The shared folder that jobs write their tables and progress into.
 
-    It is the cluster's ``spark.checkpoint.dir``, which every executor can
-    reach.  Jobs never fall back to a machine-local folder.
+    It is the cluster's ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``), which every executor can reach.  Jobs
+    never fall back to a machine-local folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder that the "
