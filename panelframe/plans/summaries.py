@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from panelframe.functions.formatting import money, percent
@@ -161,6 +162,29 @@ def continent_leaders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("year", "continent_name", "country_code", "country_name", "gdp_per_capita")
 
 
+def continent_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per continent, each year whose leading country differs from the leader
+    of the continent's previous year with values, with both leaders.
+
+    The yearly leaders come from a partial top-1 per task, one row per year and
+    continent; the comparison with the previous year is a window over those
+    rows, so a continent's window holds one row per year, however many
+    countries and rows it has.
+    """
+    leaders = continent_leaders_by_year(spark, data_dir)
+    w = W.partitionBy("continent_name").orderBy("year")
+    lagged = leaders.select(
+        "*",
+        F.lag("year").over(w).alias("previous_year"),
+        F.lag("country_code").over(w).alias("previous_code"),
+        F.lag("gdp_per_capita").over(w).alias("previous_value"))
+    changed = F.col("previous_code").isNotNull() & (F.col("previous_code") != F.col("country_code"))
+    return lagged.filter(changed).select(
+        "continent_name", "year", "previous_year", "previous_code", "previous_value",
+        F.col("country_code").alias("leader_code"), F.col("country_name").alias("leader_name"),
+        F.col("gdp_per_capita").alias("leader_value"))
+
+
 def _named_rows(panel: Panel, year: int | None, name_filter) -> DataFrame:
     """Distinct fact rows of named entities whose name passes ``name_filter``.
 

@@ -109,3 +109,17 @@ def test_reconcile_gives_every_status(spark, scratch):
     assert rows["Western Verge"].status == "unknown_group"
     assert rows["Velsk Highlands"].status == "missing_claim"
     assert rows["Velsk Highlands"].claimed_code is None
+
+
+def test_leader_changes_skip_years_without_values_and_break_ties_by_code(spark, scratch):
+    d = write_panel(spark, scratch,
+                    countries=[("A", "Aa"), ("B", "Bb")],
+                    continent_map=[("A", "AR"), ("B", "AR")],
+                    per_capita=[("A", 2009, 10), ("B", 2009, 5), ("A", 2010, 10), ("B", 2010, 8),
+                                ("A", 2011, 1), ("B", 2011, 9), ("A", 2012, None),
+                                ("B", 2012, None), ("A", 2013, 20), ("A", 2013, 20),
+                                ("B", 2013, 3), ("A", 2014, 7), ("B", 2014, 7)])
+    rows = summaries.continent_leader_changes(spark, d).orderBy("year").collect()
+    assert [(r.year, r.previous_year, r.previous_code, r.leader_code, r.leader_value)
+            for r in rows] == [(2011, 2010, "A", "B", Decimal("9.00")),
+                               (2013, 2011, "B", "A", Decimal("20.00"))]
