@@ -78,6 +78,22 @@ def growth_rank_band_by_year(spark: SparkSession, data_dir: str, lo: int = BAND[
     return band.select("year", "rank_num", "country_code", "growth_percent")
 
 
+def growth_rank_band_by_continent_year(spark: SparkSession, data_dir: str, lo: int = BAND[0],
+                                       hi: int = BAND[1]) -> DataFrame:
+    """For every year and continent, ranks ``lo``-``hi`` by growth from the year before.
+
+    Growth comes from each entity's series in one aggregation; the band is a
+    row-number filter per (year, continent), planned as a partial top-``hi``
+    per task before the shuffle, so no group is gathered whole.
+    """
+    panel = load_panel(spark, data_dir)
+    named = S.entity_series(panel.per_capita).join(panel_entities(panel), "country_code")
+    band = rank_band(consecutive_growth(named), by_growth(), lo, hi,
+                     partition_by=["year", "continent_name"], rank="rank")
+    return band.select("year", "continent_name", "rank", "country_code", "country_name",
+                       "growth_percent")
+
+
 def growth_rank_band_deep(spark: SparkSession, data_dir: str, lo: int = 1001,
                           hi: int = 1010) -> DataFrame:
     """A deep band of the global growth ranking (ranks 1001 to 1010 by default)."""
