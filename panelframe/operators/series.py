@@ -80,3 +80,27 @@ def series_stats(df: DataFrame) -> DataFrame:
         F.size(F.filter(s, lambda p: p[VALUE].isNull())).cast("bigint").alias("null_years"),
         F.size(s).cast("bigint").alias("fact_rows"),
     )
+
+
+def gaps(df: DataFrame) -> DataFrame:
+    """One row per run of periods missing inside an entity's span: ``gap_start``,
+    ``gap_end``, ``missing_years`` and the values of the periods on either side
+    (``value_before``, ``value_after``, null where that period's value is null).
+
+    Each series element is paired with the next one in the same array, so the
+    gaps come from the aggregated series with no further shuffle.
+    """
+    others = [c for c in df.columns if c != SERIES]
+    pairs = F.transform(
+        F.col(SERIES),
+        lambda p, i: F.struct(p[YEAR].alias(YEAR), p[VALUE].alias("v"),
+                              F.get(F.col(SERIES), i + 1).alias("next")))
+    points = df.select(*others, F.explode(pairs).alias("_p"))
+    gap = F.col(f"_p.next.{YEAR}") - F.col(f"_p.{YEAR}") - 1
+    return points.filter(gap > 0).select(
+        *others,
+        (F.col(f"_p.{YEAR}") + 1).alias("gap_start"),
+        (F.col(f"_p.next.{YEAR}") - 1).alias("gap_end"),
+        gap.cast("int").alias("missing_years"),
+        F.col("_p.v").alias("value_before"),
+        F.col(f"_p.next.{VALUE}").alias("value_after"))

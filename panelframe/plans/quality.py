@@ -38,6 +38,12 @@ def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
                         "null_years", missing.cast("bigint").alias("missing_years"))
 
 
+def entity_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, each run of years missing inside its span of reported years,
+    with the values of the years on either side, for deciding what to fill."""
+    return S.gaps(S.entity_series(load_panel(spark, data_dir).per_capita))
+
+
 def entity_averages_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code in the fact: number of values and their exact mean to two places."""
     stats = S.series_stats(S.entity_series(load_panel(spark, data_dir).per_capita))

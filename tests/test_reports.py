@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from panelframe.plans import growth, leaders, summaries
+from panelframe.plans import growth, leaders, quality, summaries
 
 from tests.panels import write_panel
 
@@ -123,3 +123,16 @@ def test_leader_changes_skip_years_without_values_and_break_ties_by_code(spark,
     assert [(r.year, r.previous_year, r.previous_code, r.leader_code, r.leader_value)
             for r in rows] == [(2011, 2010, "A", "B", Decimal("9.00")),
                                (2013, 2011, "B", "A", Decimal("20.00"))]
+
+
+def test_year_gaps_list_each_missing_run_with_its_neighbours(spark, scratch):
+    d = write_panel(spark, scratch,
+                    countries=[("A", "Aa"), ("B", "Bb")],
+                    continent_map=[("A", "AR"), ("B", "AR")],
+                    per_capita=[("A", 2001, 1), ("A", 2002, None), ("A", 2005, 5), ("A", 2005, 5),
+                                ("A", 2007, 7), ("B", 2003, 3), ("B", 2004, 4)])
+    rows = quality.entity_year_gaps(spark, d).orderBy("country_code", "gap_start").collect()
+    assert [(r.country_code, r.gap_start, r.gap_end, r.missing_years, r.value_before,
+             r.value_after) for r in rows] == [
+        ("A", 2003, 2004, 2, None, Decimal("5.00")),
+        ("A", 2006, 2006, 1, Decimal("5.00"), Decimal("7.00"))]
