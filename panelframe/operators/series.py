@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelframe.functions.numeric import round_ratio
 from panelframe.schemas import TOTAL
 
 CODE = "country_code"
@@ -104,3 +105,22 @@ def gaps(df: DataFrame) -> DataFrame:
         gap.cast("int").alias("missing_years"),
         F.col("_p.v").alias("value_before"),
         F.col(f"_p.next.{VALUE}").alias("value_after"))
+
+
+def interpolate_gaps(gaps_df: DataFrame) -> DataFrame:
+    """One row per period missing inside a gap (from ``gaps``), valued on the
+    straight line between the gap's neighbouring values, rounded half away from
+    zero to cents; null when either neighbour's value is null.
+
+    A gap spans at most the panel's periods, so the expansion per row is
+    bounded and stays inside the task.
+    """
+    others = [c for c in gaps_df.columns
+              if c not in ("gap_start", "gap_end", "missing_years", "value_before", "value_after")]
+    rows = gaps_df.select("*", F.explode(F.sequence("gap_start", "gap_end")).alias(YEAR))
+    before = F.col("gap_start") - 1
+    span = F.col("gap_end") + 1 - before
+    numerator = (F.col("value_before") * span
+                 + (F.col("value_after") - F.col("value_before")) * (F.col(YEAR) - before))
+    return rows.select(*others, YEAR, round_ratio(numerator, span).alias(VALUE),
+                       before.alias("year_before"), (F.col("gap_end") + 1).alias("year_after"))

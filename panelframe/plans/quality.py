@@ -44,6 +44,12 @@ def entity_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.gaps(S.entity_series(load_panel(spark, data_dir).per_capita))
 
 
+def interpolated_gap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code, a straight-line value for every year missing inside its span,
+    from the reported values on either side of the gap."""
+    return S.interpolate_gaps(S.gaps(S.entity_series(load_panel(spark, data_dir).per_capita)))
+
+
 def entity_averages_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code in the fact: number of values and their exact mean to two places."""
     stats = S.series_stats(S.entity_series(load_panel(spark, data_dir).per_capita))

@@ -136,3 +136,18 @@ def test_year_gaps_list_each_missing_run_with_its_neighbours(spark, scratch):
              r.value_after) for r in rows] == [
         ("A", 2003, 2004, 2, None, Decimal("5.00")),
         ("A", 2006, 2006, 1, Decimal("5.00"), Decimal("7.00"))]
+
+
+def test_interpolation_follows_the_line_and_rounds_half_away_from_zero(spark, scratch):
+    d = write_panel(spark, scratch,
+                    countries=[("A", "Aa"), ("B", "Bb")],
+                    continent_map=[("A", "AR"), ("B", "AR")],
+                    per_capita=[("A", 2001, 1), ("A", 2004, 2), ("A", 2006, "-0.01"),
+                                ("A", 2008, None), ("A", 2010, 3), ("B", 2003, 3)])
+    rows = quality.interpolated_gap_values(spark, d).orderBy("year").collect()
+    assert [(r.year, r.gdp_per_capita, r.year_before, r.year_after) for r in rows] == [
+        (2002, Decimal("1.33"), 2001, 2004),    # 1 + 1/3
+        (2003, Decimal("1.67"), 2001, 2004),    # 1 + 2/3
+        (2005, Decimal("1.00"), 2004, 2006),    # (2 - 0.01) / 2 = 0.995
+        (2007, None, 2006, 2008),
+        (2009, None, 2008, 2010)]
