@@ -154,6 +154,28 @@ def continent_median_gdp_approx(spark: SparkSession, data_dir: str,
         F.percentile_approx("gdp_per_capita", 0.5, accuracy).alias("median_gdp"))
 
 
+def continent_value_dispersion(spark: SparkSession, data_dir: str,
+                               accuracy: int = 10_000) -> DataFrame:
+    """Per continent and year, how spread out the per-capita values are.
+
+    Count, minimum, maximum and sample standard deviation are exact; the
+    quartiles come from ``percentile_approx``, a mergeable sketch per task, so
+    a continent holding a third of all rows is summarised without gathering its
+    values.  Each quartile's rank is within ``n / accuracy`` of the exact rank.
+    """
+    rows = enriched(load_panel(spark, data_dir)).filter(F.col("gdp_per_capita").isNotNull())
+    quartiles = F.percentile_approx("gdp_per_capita", [0.25, 0.75], accuracy)
+    return (rows.groupBy("continent_name", "year")
+            .agg(F.count(F.lit(1)).alias("n_values"),
+                 F.min("gdp_per_capita").alias("min_gdp"),
+                 F.max("gdp_per_capita").alias("max_gdp"),
+                 F.stddev_samp(F.col("gdp_per_capita").cast("double")).alias("stddev_gdp"),
+                 quartiles.alias("_q"))
+            .select("continent_name", "year", "n_values", "min_gdp", "max_gdp", "stddev_gdp",
+                    F.col("_q")[0].alias("q1_gdp"), F.col("_q")[1].alias("q3_gdp"),
+                    (F.col("_q")[1] - F.col("_q")[0]).alias("iqr_gdp")))
+
+
 def continent_leaders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every year and continent, the country with the highest value that year."""
     rows = enriched(load_panel(spark, data_dir)).filter(F.col("gdp_per_capita").isNotNull())

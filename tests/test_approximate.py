@@ -76,3 +76,25 @@ def test_collation_lets_case_variants_share_one_total(spark, scratch):
     rows = crossings.first_crossing_server_collation(spark, d, threshold=15).collect()
     assert [(r.country_code, r.running_total) for r in rows] == [("A", "$20.00")]
     assert Decimal(rows[0].gdp_per_capita.lstrip("$")) == Decimal("10.00")
+
+
+def test_dispersion_is_exact_where_stated_and_quartiles_are_close(spark):
+    d = f"{data_root()}/sf0.01"
+    got = {(r.continent_name, r.year): r
+           for r in summaries.continent_value_dispersion(spark, d).collect()}
+    values = (summaries.enriched(load_panel(spark, d))
+              .filter(F.col("gdp_per_capita").isNotNull())
+              .groupBy("continent_name", "year")
+              .agg(F.sort_array(F.collect_list("gdp_per_capita")).alias("vs")).collect())
+    assert set(got) == {(r.continent_name, r.year) for r in values}
+    for r in values:
+        row, vs, n = got[(r.continent_name, r.year)], r.vs, len(r.vs)
+        assert (row.n_values, row.min_gdp, row.max_gdp) == (n, vs[0], vs[-1])
+        if n > 1:
+            mean = sum(float(v) for v in vs) / n
+            sd = (sum((float(v) - mean) ** 2 for v in vs) / (n - 1)) ** 0.5
+            assert abs(row.stddev_gdp - sd) <= 1e-6 * max(1.0, sd)
+        for q, value in ((0.25, row.q1_gdp), (0.75, row.q3_gdp)):
+            ranks = [i + 1 for i, v in enumerate(vs) if v == value]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+        assert row.iqr_gdp == row.q3_gdp - row.q1_gdp
