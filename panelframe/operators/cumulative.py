@@ -45,10 +45,13 @@ def running_totals(rows: DataFrame, group: Sequence[str], key: Column, value: st
         return number_rows(keyed, group, order, value=value).drop(KEY)
     if frame != "range":
         raise ValueError(f"frame must be 'range' or 'rows', not {frame!r}")
-    numbered = number_rows(keyed, group, order)
-    totals = key_totals(rows, group, key, value, tiebreak, []).select(
-        *group, KEY, "running_total")
-    return numbered.join(totals, [*group, KEY]).drop(KEY)
+    # A key's shared total is the row-by-row total at its last row, so one
+    # numbering pass serves both frames; the per-key pick is a partial
+    # aggregation, so a key shared by very many rows is never gathered.
+    numbered = number_rows(keyed, group, order, value=value, running="_rows_total")
+    key_end = numbered.groupBy(*group, KEY).agg(
+        F.max_by("_rows_total", "row_num").alias("running_total"))
+    return numbered.join(key_end, [*group, KEY]).drop(KEY, "_rows_total")
 
 
 def first_crossing(rows: DataFrame, group: Sequence[str], key: Column, value: str,
