@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from panelframe.operators.dimensions import is_bounded
 from panelframe.schemas import TOTAL
 
 WINDOW_LIMIT = 1000
@@ -44,6 +45,8 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     """
     groups = list(partition_by)
     order = _cols(order_by)
+    if value is None:
+        return _number_sorted_slices(df, groups, order, row_num)
     # Range bounds come from a sample whose outcome depends on row order after
     # upstream shuffles, so the sliced rows are materialised once in the shared
     # checkpoint folder: the per-slice totals and the local numbering must see
@@ -77,6 +80,37 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     return out.drop(*drop)
 
 
+def _number_sorted_slices(df: DataFrame, groups: list[str], order: list[Column],
+                          row_num: str) -> DataFrame:
+    """``number_rows`` without running sums, and without a second shuffle.
+
+    Each range slice is sorted in place and every row takes its position in
+    the sorted slice from ``monotonically_increasing_id`` (partition-local and
+    consecutive).  A row's number is its distance from the first row of its
+    group in the slice, plus the rows of the group in earlier slices, taken
+    from a table with one row per (group, slice).
+    """
+    ranged = (df.repartitionByRange(*_cols(groups), *order)
+              .sortWithinPartitions(*_cols(groups), *order)
+              .withColumn(_SLICE, F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    slices = ranged.groupBy(*groups, _SLICE).agg(F.count(F.lit(1)).alias("_slice_rows"),
+                                                 F.min("_pos").alias("_first_pos"))
+    before = W.partitionBy(*groups).orderBy(_SLICE).rowsBetween(W.unboundedPreceding, -1)
+    offsets = slices.select(
+        *groups, _SLICE, "_first_pos",
+        F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_rows_before"))
+    if is_bounded(offsets):
+        offsets = F.broadcast(offsets)
+    keys = [*groups, _SLICE]
+    cond = [ranged[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = ranged.join(offsets, cond).drop(*[offsets[k] for k in keys])
+    number = F.col("_rows_before") + F.col("_pos") - F.col("_first_pos") + F.lit(1)
+    return (joined.withColumn(row_num, number.cast("bigint"))
+            .drop("_pos", "_first_pos", "_rows_before", _SLICE))
+
+
 def rank_band(df: DataFrame, order_by: Sequence, lo: int, hi: int,
               partition_by: Sequence[str] = (), rank: str = "rank_num") -> DataFrame:
     """Rows ranked ``lo`` to ``hi`` (row numbers, 1-based) in ``order_by`` order,

@@ -35,6 +35,18 @@ def test_number_rows_matches_window(spark):
     assert got == want
 
 
+def test_number_rows_without_values_matches_window(spark):
+    df = spark.createDataFrame(_rows(), "g string, k string, code string, v decimal(18,2)")
+    df = df.repartition(7)
+    order = [F.col("k").desc(), F.col("code").asc()]
+    mine = number_rows(df, ["g"], order)
+    ref = df.withColumn("rn", F.row_number().over(W.partitionBy("g").orderBy(*order)))
+    assert "running_total" not in mine.columns
+    got = {r.code: r.row_num for r in mine.collect()}
+    want = {r.code: r.rn for r in ref.collect()}
+    assert got == want
+
+
 def test_number_rows_without_groups_numbers_everything(spark):
     df = spark.createDataFrame([(f"c{i:03d}",) for i in range(500)], "code string").repartition(5)
     got = sorted((r.code, r.row_num) for r in number_rows(df, [], ["code"]).collect())
