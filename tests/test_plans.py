@@ -4,6 +4,9 @@ before any shuffle, and only size-checked lookups are broadcast."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from panelframe.operators.ordering import number_rows
 from panelframe.plans import growth, leaders, summaries
 
 from tests.conftest import data_root
@@ -47,3 +50,12 @@ def test_continent_totals_join_back_without_moving_the_rows(spark):
     # per-country rows meet the broadcast totals where they are.
     assert plan.count("Exchange hashpartitioning(continent_name") == 1
     assert "BroadcastHashJoin [continent_name" in plan
+
+
+def test_row_numbering_joins_offsets_without_moving_the_rows(spark):
+    df = spark.range(0, 20000).select((F.col("id") % 3).alias("g"), F.col("id").alias("k"))
+    lines = _plan(number_rows(df, ["g"], [F.col("k")])).splitlines()
+    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    # The numbered rows come straight from the checkpointed slices: no
+    # exchange and no sort between them and the join with the offsets.
+    assert "Scan ExistingRDD" in lines[join + 1]
