@@ -31,7 +31,7 @@ GRAM = 24
 REACH = PASSAGE - GRAM
 """An anchor is the smallest hash among ``REACH + 1`` runs of ``GRAM`` bytes in a row."""
 
-RANGE_BYTES = 64_000_000
+RANGE_BYTES = 40_000_000
 """Text whose keys one task indexes, about."""
 
 _CONTEXT_BITS = np.uint64(35)
@@ -213,24 +213,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the rest).
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    long_texts = texts.filter((F.octet_length("data") >= PASSAGE) & F.col("doc_id").isNotNull())
-    size = long_texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = np.uint64(max(1, -(-size // RANGE_BYTES)))
     range_of = lambda hashes: ((hashes >> np.uint64(40)) % parts).astype(np.int32)
 
-    def batched(keys_of: Callable[[dict], tuple[np.ndarray, np.ndarray]]):
+    def batched(keys_of: Callable[[bytes, list | None], tuple[np.ndarray, np.ndarray]]):
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, keys, ranges, held = [], [], [], 0
                 for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
                     found = batch["found"][i].as_py() if "found" in batch.schema.names else None
-                    k, r = keys_of(batch["data"][i].as_py(), found)
+                    data = batch["data"][i].as_py()
+                    if doc_id is None or len(data) < PASSAGE:
+                        continue
+                    k, r = keys_of(data, found)
                     if len(k):
                         ids.append(doc_id)
                         keys.append(k)
                         ranges.append(r)
                         held += len(k)
-                    if held > 4_000_000:
+                    if held > 2_000_000:
                         yield _batch_rows(ids, keys, ranges)
                         ids, keys, ranges, held = [], [], [], 0
                 yield _batch_rows(ids, keys, ranges)
@@ -241,14 +243,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return anchors.keys, range_of(anchors.grams)
 
     def stretch_keys(data: bytes, found) -> tuple[np.ndarray, np.ndarray]:
+        if not found:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int32)
         anchors = Anchors(data)
         statuses = _statuses(found, range_of(anchors.grams))
         keys = anchors.stretches[anchors.open_stretches(statuses, anchors.repeated(statuses))]
         return keys, range_of(keys)
 
-    passages = _look_up(long_texts.mapInArrow(batched(anchor_keys), _BATCH), int(_CONTEXT_BITS)).checkpoint()
-    stretches = _look_up(long_texts.join(passages, "doc_id").select("doc_id", "data", "found")
-                         .mapInArrow(batched(stretch_keys), _BATCH)).withColumnRenamed("found", "more").checkpoint()
+    passages = _look_up(texts.mapInArrow(batched(anchor_keys), _BATCH), int(_CONTEXT_BITS)).checkpoint()
+    # One plan uses these rows twice, so that Spark shuffles the texts once.
+    marked = texts.join(passages, "doc_id", "left").select("doc_id", "data", "found")
+    stretches = _look_up(marked.mapInArrow(batched(stretch_keys), _BATCH)).withColumnRenamed("found", "more")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -276,7 +281,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         change = np.bincount(places, minlength=len(data) + 1) - np.bincount(places + PASSAGE, minlength=len(data) + 1)
         return np.cumsum(change[:-1]) > 0
 
-    return (texts.join(passages, "doc_id", "left").join(stretches, "doc_id", "left").select("doc_id", "data", "found", "more")
+    return (marked.join(stretches, "doc_id", "left").select("doc_id", "data", "found", "more")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
