@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm.common import read_corpus
+from panelframe.llm.common import drop_repeated_ids, read_corpus
 
 PASSAGE = 50
 GRAM = 24
@@ -146,40 +146,42 @@ def _scan(index: tuple[np.ndarray, np.ndarray, np.ndarray], keys: np.ndarray, do
     return status
 
 
-_BATCH = "range int, docs binary, counts binary, keys binary"
+_BATCH = "batch long, range int, docs binary, counts binary, keys binary"
 
 
 def _look_up(batches: DataFrame, group_bits: int = 0) -> DataFrame:
-    """``doc_id`` and ``found`` (range, statuses of its keys there, in order) of each
+    """``doc_id`` and ``found``, a status for each of its keys by range, of every
     document that has a key with a status."""
     def index(table: pa.Table) -> pa.Table:
         rows = []
         for docs, counts, keys in zip(table["docs"], table["counts"], table["keys"]):
-            docs, counts = np.frombuffer(docs.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
-            rows.append((docs, counts, np.frombuffer(keys.as_py(), np.uint64)))
+            docs, counts = np.frombuffer(docs.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32)
+            rows.append((np.repeat(docs, counts), np.frombuffer(keys.as_py(), np.uint64)))
         family = IndexFamily()
-        for docs, counts, keys in rows:
-            family.add(keys, np.repeat(docs, counts))
+        for docs, keys in rows:
+            family.add(keys, docs)
         whole = family.index()
-        out_docs, out_statuses = [], []
-        for docs, counts, keys in rows:
-            status = _scan(whole, keys, np.repeat(docs, counts), np.uint64(group_bits))
-            ends = np.cumsum(counts)
-            some = np.maximum.reduceat(status, ends - counts) > 0
-            for i in np.flatnonzero(some):
-                out_docs.append(docs[i])
-                out_statuses.append(status[ends[i] - counts[i]:ends[i]].tobytes())
-        ranges = pa.array([table["range"][0].as_py()] * len(out_docs), pa.int32())
-        return pa.Table.from_arrays([pa.array(out_docs, pa.int64()), ranges, pa.array(out_statuses, pa.binary())],
-                                    ["doc_id", "range", "statuses"])
-
-    found = batches.groupBy("range").applyInArrow(index, "doc_id long, range int, statuses binary")
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("range", "statuses")).alias("found"))
+        statuses = [_scan(whole, keys, docs, np.uint64(group_bits)).tobytes() for docs, keys in rows]
+        return table.select(["batch", "range", "docs", "counts"]).append_column("statuses", pa.array(statuses, pa.binary()))
+
+    def put_back(table: pa.Table) -> pa.Table:
+        parts = sorted(zip(*(table[name].to_pylist() for name in ("range", "docs", "counts", "statuses"))))
+        docs = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.uint32)) for _, d, n, _ in parts])
+        order = np.argsort(docs, kind="stable")
+        docs, statuses = docs[order], np.frombuffer(b"".join(s for *_, s in parts), np.uint8)[order]
+        starts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1))
+        some = np.maximum.reduceat(statuses, starts) > 0
+        found = [part.tobytes() for part, any_ in zip(np.split(statuses, starts[1:]), some) if any_]
+        return pa.Table.from_arrays([pa.array(docs[starts[some]], pa.int64()), pa.array(found, pa.binary())], ["doc_id", "found"])
+
+    return (batches.groupBy("range").applyInArrow(index, "batch long, range int, docs binary, counts binary, statuses binary")
+            .groupBy("batch").applyInArrow(put_back, "doc_id long, found binary"))
 
 
 def _batch_rows(docs: list[int], keys: list[np.ndarray], ranges: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each range with the keys of a batch of documents, in their order."""
-    columns: list[list] = [[], [], [], []]
+    """One row for each range with the keys of a batch of documents, in their order.
+    The batch is named by its first document."""
+    columns: list[list] = [[], [], [], [], []]
     if docs:
         counts = [len(k) for k in keys]
         owner = np.repeat(np.arange(len(docs)), counts)
@@ -188,36 +190,37 @@ def _batch_rows(docs: list[int], keys: list[np.ndarray], ranges: list[np.ndarray
         starts = np.flatnonzero(np.diff(all_ranges[order], prepend=-1))
         for part in np.split(order, starts[1:]) if len(order) else []:
             own, n = np.unique(owner[part], return_counts=True)
-            for column, value in zip(columns, (int(all_ranges[part[0]]), np.asarray(docs, np.int64)[own].tobytes(),
+            for column, value in zip(columns, (docs[0], int(all_ranges[part[0]]), np.asarray(docs, np.int64)[own].tobytes(),
                                                n.astype(np.uint32).tobytes(), all_keys[part].tobytes())):
                 column.append(value)
-    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["range", "docs", "counts", "keys"])
+    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                      ["batch", "range", "docs", "counts", "keys"])
 
 
-def _statuses(found: list[dict] | None, ranges: np.ndarray) -> np.ndarray:
+def _statuses(found: bytes | None, ranges: np.ndarray) -> np.ndarray:
     """The statuses of a document's keys, put back in their order."""
     out = np.zeros(len(ranges), np.uint8)
-    for part in found or []:
-        out[ranges == part["range"]] = np.frombuffer(part["statuses"], np.uint8)
+    if found:
+        out[np.argsort(ranges, kind="stable")] = np.frombuffer(found, np.uint8)
     return out
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without the passages that a document of smaller id has.
 
-    ``docs`` has ``doc_id`` (unique) and ``text``; other columns are ignored.  Texts are
-    UTF-8 bytes; null counts as empty.  Every byte goes that is covered by a stretch
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Of rows that repeat
+    an id, one is used.  Texts are UTF-8 bytes; null counts as empty.  Every byte goes that is covered by a stretch
     of ``PASSAGE`` bytes which also starts in a document of smaller id.  Stretches are
     judged on the input, also where they overlap.  Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (the rest).
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    texts = drop_repeated_ids(docs.select("doc_id", "text")).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     size = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = np.uint64(max(1, -(-size // RANGE_BYTES)))
     range_of = lambda hashes: ((hashes >> np.uint64(40)) % parts).astype(np.int32)
 
-    def batched(keys_of: Callable[[bytes, list | None], tuple[np.ndarray, np.ndarray]]):
+    def batched(keys_of: Callable[[bytes, bytes | None], tuple[np.ndarray, np.ndarray]]):
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, keys, ranges, held = [], [], [], 0
@@ -271,7 +274,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *[pa.array(c, t) for c, t in zip(out, types)]],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def _removed(data: bytes, found: list[dict], more: list[dict] | None) -> np.ndarray:
+    def _removed(data: bytes, found: bytes, more: bytes | None) -> np.ndarray:
         anchors = Anchors(data)
         statuses = _statuses(found, range_of(anchors.grams))
         starts = anchors.repeated(statuses)
