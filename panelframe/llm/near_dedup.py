@@ -30,9 +30,9 @@ BANDS, ROWS = 40, 6
 
 SKETCH_BITS = 512
 PERCENT = 80
-MAX_DIFFERENT_BITS = 150
-"""Two sets of similarity 0.8 differ in 80 bits on average, hardly ever in more
-than 130; at a similarity of 0.6 it is about 135."""
+MAX_DIFFERENT_BITS = 130
+"""Two sets of similarity 0.8 differ in 84 bits on average, and in more than this
+once in a million times; at a similarity of 0.6 it is about 135."""
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -189,11 +189,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     links = links.unionByName(more)
     found = components(links)
     # Members that their bucket's first one does not reach meet all its other members.
-    apart = _between(buckets.select("band", "a", "b"), found)
-    others = buckets.select("band", F.col("b").alias("other")).join(apart.select("band").distinct(), "band", "left_semi")
-    rest = (apart.select("band", F.col("b").alias("x")).join(others, "band").filter("x <> other")
-            .select(F.least("x", "other").alias("a"), F.greatest("x", "other").alias("b")).distinct())
-    more = confirm(alike(_between(rest, found)), sets, percent)
+    apart = _between(buckets, found).select("band", F.col("b").alias("next"))
+    more = confirm(alike(_between(_pairs(buckets, apart), found)), sets, percent)
     found = components(links.unionByName(more))
 
     of_class = (classes.join(found, classes["class_id"] == found["id"], "left")
@@ -211,6 +208,12 @@ def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(differ).select(*pairs.columns)
 
 
+def _pairs(buckets: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each pivot (``band``, ``next``) with the other members of its bucket."""
+    return (buckets.select("band", "b").join(pivots, "band").filter("b <> next")
+            .select(F.least("b", "next").alias("a"), F.greatest("b", "next").alias("b")).distinct())
+
+
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()

@@ -53,7 +53,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
+    # Ordering the pieces reads them more than once; the texts are tokenized once.
+    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES).checkpoint()
 
 
 @dataclass(frozen=True)
