@@ -26,12 +26,16 @@ def keep_lowest(df: DataFrame, key: str = CODE, value: str = GROUP) -> DataFrame
     This is the bridge cleanup: null keys go, repeated and conflicting rows
     collapse to the alphabetically first group.  A grouped minimum gives the
     same row as numbering each key's rows and keeping the first, without a
-    window, and is idempotent.
+    window, and is idempotent.  Other columns come from the row that is kept;
+    rows that tie on ``value`` are ordered by them.
     """
-    return (drop_null_keys(df, key)
-            .groupBy(key)
-            .agg(F.min(value).alias(value))
-            .select(key, value))
+    rest = [c for c in df.columns if c not in (key, value)]
+    grouped = drop_null_keys(df, key).groupBy(key)
+    if not rest:
+        return grouped.agg(F.min(value).alias(value)).select(key, value)
+    # A null value is lowest in a struct; it is kept only where a key has no other.
+    lowest = F.min(F.struct(F.col(value).isNull().alias("_none"), value, *rest)).alias("_kept")
+    return grouped.agg(lowest).select(key, f"_kept.{value}", *[f"_kept.{c}" for c in rest]).select(*df.columns)
 
 
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:

@@ -61,8 +61,3 @@ def enrich(fact: DataFrame, entities: DataFrame) -> DataFrame:
     joined = S.entity_series(fact).join(entities, CODE)
     return S.explode_series(joined).select(
         CODE, S.YEAR, S.VALUE, "country_name", "continent_code", "continent_name")
-
-
-def named_series(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    """Entity series restricted to codes that ``countries`` names, with the name."""
-    return S.entity_series(fact).join(countries, CODE)

@@ -42,7 +42,9 @@ def classify_rows(fact: DataFrame) -> DataFrame:
     few values per pair.
     """
     distinct = fact.groupBy(CODE, YEAR, VALUE).agg(F.count(F.lit(1)).alias("copies"))
-    pair = W.partitionBy(CODE, YEAR)
+    # Rows without a key conflict with nothing; their values spread them over tasks.
+    no_key = F.when(F.col(CODE).isNull() | F.col(YEAR).isNull(), F.hash(VALUE))
+    pair = W.partitionBy(CODE, YEAR, no_key)
     lo, hi = YEAR_RANGE
     reason = (F.when(F.col(CODE).isNull(), "null_code")
               .when(F.col(YEAR).isNull(), "null_year")
@@ -63,25 +65,11 @@ def bad_rows(classified: DataFrame) -> DataFrame:
         CODE, YEAR, VALUE, "copies", "reason")
 
 
-def approx_distinct_by(df: DataFrame, by: str, col: str, rsd: float = 0.01,
-                       exact_below: int = 1000, max_exact_groups: int = 10_000) -> DataFrame:
-    """Distinct ``col`` values per ``by`` value: a HyperLogLog estimate, replaced
-    by the exact count for the groups whose estimate is small.
+def distinct_by(df: DataFrame, by: str, col: str) -> DataFrame:
+    """Distinct non-null ``col`` values per ``by`` value, as ``estimate``.
 
-    Estimates have a relative standard error of ``rsd``.  Groups estimated
-    below twice ``exact_below`` (a margin of many standard errors) are counted
-    exactly; they hold few distinct values each, so the exact pass is cheap.
-    Their keys (at most ``max_exact_groups``, checked) become a literal filter
-    that reaches the scan.
+    Pairs are made distinct first, with a partial step in each task, and then
+    counted, so no task holds all values of a large group.  The counts are exact.
     """
-    approx = df.groupBy(by).agg(F.approx_count_distinct(col, rsd).alias("_approx"))
-    small = [r[by] for r in approx.filter(F.col("_approx") < 2 * exact_below)
-             .select(by).limit(max_exact_groups + 1).collect()]
-    if len(small) > max_exact_groups:
-        candidates = df.join(approx.filter(F.col("_approx") < 2 * exact_below).select(by), by)
-    else:
-        candidates = df.filter(F.col(by).isin(small))
-    exact = candidates.groupBy(by).agg(F.count_distinct(col).alias("_exact"))
-    return (approx.join(exact, by, "left")
-            .select(by, F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint")
-                    .alias("estimate")))
+    return (df.filter(F.col(col).isNotNull()).select(by, col).distinct()
+            .groupBy(by).agg(F.count(F.lit(1)).alias("estimate")))

@@ -11,7 +11,6 @@ from panelframe.operators import series as S
 from panelframe.operators.cleaning import (conflicting_keys, drop_null_keys,
                                            duplicate_keys, keep_lowest,
                                            removed_rows, with_row_id)
-from panelframe.operators.dimensions import bounded_broadcast
 from panelframe.sources.tables import load_panel
 
 CODE = "country_code"
@@ -78,14 +77,14 @@ def continent_membership_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Per continent: codes the clean map assigns to it and how many are named countries.
 
     Membership is counted per continent code in a partial aggregation; the
-    continents table (size checked) then lists every continent, empty ones as 0.
+    continents table then lists every continent, empty ones as 0.
     """
     panel = load_panel(spark, data_dir)
     named = panel.countries.select(CODE).withColumn("_named", F.lit(1))
     counts = (keep_lowest(panel.continent_map).join(named, CODE, "left")
               .groupBy("continent_code")
               .agg(F.count(F.lit(1)).alias("members"), F.count("_named").alias("named_members")))
-    return (bounded_broadcast(panel.continents).join(counts, "continent_code", "left")
+    return (panel.continents.join(counts, "continent_code", "left")
             .select("continent_code", "continent_name",
                     F.coalesce(F.col("members"), F.lit(0)).cast("bigint").alias("members"),
                     F.coalesce(F.col("named_members"), F.lit(0)).cast("bigint")

@@ -123,10 +123,10 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     for name, df in tables.items():
         target = f"{out_dir.rstrip('/')}/{name}"
         if name == "per_capita":
-            files.write_new_parquet(df.distinct(), target, partition_by=["year"])
+            files.write_new_parquet(df.distinct().hint("rebalance", "year"), target, partition_by=["year"])
         else:
             files.write_new_parquet(df, target)
-        written = spark.read.parquet(target).count()
+        written = spark.read.schema(df.schema).parquet(target).count()
         report.append((name, df.count(), written))
     return spark.createDataFrame(report, INGEST_SCHEMA)
 
@@ -209,6 +209,10 @@ def run_reports(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     return spark.createDataFrame(counts, RUN_SCHEMA)
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every question report into a fresh output root and list row counts."""
-    return run_reports(spark, data_dir, new_work_dir(spark, "reports"))
+def run_all_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run every question report and list row counts.
+
+    Given the ``out_root`` of an earlier run, its finished reports are kept; without
+    it, each call starts in a fresh folder.
+    """
+    return run_reports(spark, data_dir, out_root or new_work_dir(spark, "reports"))

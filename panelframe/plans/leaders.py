@@ -22,8 +22,6 @@ from panelframe.sources.tables import Panel, load_panel
 from panelframe.schemas import TOTAL
 
 GROUP = ["continent_name"]
-LEADER_COLUMNS = ["rank_num", "continent_name", "country_code", "country_name",
-                  "avg_gdp_per_capita"]
 
 
 def ranked_entities(panel: Panel) -> DataFrame:

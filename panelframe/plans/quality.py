@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.numeric import exact_mean
 from panelframe.operators import series as S
-from panelframe.operators.quality import (approx_distinct_by, classify_rows,
+from panelframe.operators.quality import (distinct_by, classify_rows,
                                           key_copies, year_profile)
 from panelframe.session import new_work_dir
 from panelframe.sources.files import write_new_parquet
@@ -58,10 +58,9 @@ def entity_averages_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_codes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, an estimate of the codes reporting a value: within a few percent,
-    and exact for small years."""
+    """Per year, the number of codes reporting a value."""
     fact = load_panel(spark, data_dir).per_capita.filter(F.col("gdp_per_capita").isNotNull())
-    return approx_distinct_by(fact, "year", "country_code").select(
+    return distinct_by(fact, "year", "country_code").select(
         "year", F.col("estimate").alias("reporting_codes"))
 
 
@@ -77,7 +76,7 @@ def validate_fact(fact: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame,
         "status", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
     write_new_parquet(classified, out_dir, partition_by=["status"])
     spark = fact.sparkSession
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(classified.schema).parquet(out_dir)
     good = stored.filter(F.col("status") == "good").select("country_code", "year",
                                                            "gdp_per_capita")
     bad = stored.filter(F.col("status") == "quarantine").drop("status")

@@ -55,22 +55,16 @@ def continent_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                          exact_mean(F.col("total"), F.col("reported")).alias("average"))
 
 
-def continent_pivot_totals(spark: SparkSession, data_dir: str,
-                           max_columns: int = 10_000) -> DataFrame:
+def continent_pivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per year, one column per continent code with that continent's total.
 
     The column list comes from the continents table, so every continent gets a
     column, members or not, and no extra pass over the fact is needed to
-    discover the values.  At most ``max_columns`` codes are read to the driver
-    (Spark's own pivot limit); a larger dimension is refused rather than
-    collected.
+    discover the values.
     """
     panel = load_panel(spark, data_dir)
-    codes = [r.continent_code for r in
-             panel.continents.select("continent_code").distinct()
-             .orderBy("continent_code").limit(max_columns + 1).collect()]
-    if len(codes) > max_columns:
-        raise ValueError(f"more than {max_columns} continent codes; a pivot needs one column each")
+    codes = [r.continent_code for r in  # one result column each
+             panel.continents.select("continent_code").distinct().orderBy("continent_code").collect()]
     rows = enriched(panel)
     pivot = (rows.groupBy("year").pivot("continent_code", codes)
              .agg(F.sum("gdp_per_capita").cast(TOTAL)))

@@ -9,21 +9,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "panelframe") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
-    On a cluster, leave ``master`` to spark-submit and size
-    ``shuffle_partitions`` so a shuffle partition stays near 128 MB.
+    ``master`` and ``shuffle_partitions`` are set only when given, so what
+    spark-submit or the cluster's defaults say stays in force.
     """
     builder = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming deduplication keeps one state entry per (code, year); on
         # disk-backed RocksDB that state can outgrow executor memory.
         .config("spark.sql.streaming.stateStore.providerClass",
@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 

@@ -10,7 +10,8 @@ from panelframe.operators.cleaning import keep_lowest
 from panelframe.operators.dimensions import entity_dimension
 from panelframe.schemas import TOTAL
 from panelframe.session import new_work_dir
-from panelframe.sources.tables import read_table
+from panelframe.sources.files import is_folder
+from panelframe.sources.tables import read_table, table_path
 from panelframe.streaming import versions
 
 
@@ -29,6 +30,16 @@ def read_arrivals(spark: SparkSession, source_dir: str, schema, glob: str | None
     return reader.parquet(source_dir)
 
 
+def arrivals_of(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to watch for a table's files, and which of its files count.
+
+    A table stored as a folder of part files is watched itself.  Spark cannot
+    watch a single file, so for one the folder around it is watched by name.
+    """
+    path = table_path(data_dir, name)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -125,25 +136,30 @@ def upsert_clean_map(spark: SparkSession, source_dir: str, table_dir: str, check
     return latest
 
 
-def stream_per_capita_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the per_capita files of ``data_dir`` into a fresh fact table."""
-    root = new_work_dir(spark, "stream-fact")
-    return ingest_fact(spark, data_dir, f"{root}/table", f"{root}/checkpoint",
-                       glob="per_capita.parquet")
+def stream_per_capita_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the per_capita files of ``data_dir`` into a fact table.
+
+    The table and the progress are kept under ``out_root``, so that a later call with
+    the same folder resumes; without it, each call starts afresh.
+    """
+    root = out_root or new_work_dir(spark, "stream-fact")
+    source, glob = arrivals_of(spark, data_dir, "per_capita")
+    return ingest_fact(spark, source, f"{root}/table", f"{root}/checkpoint", glob=glob)
 
 
-def stream_continent_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream per_capita into per-continent, per-year totals."""
-    root = new_work_dir(spark, "stream-totals")
+def stream_continent_year_totals(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream per_capita into per-continent, per-year totals; resumes in ``out_root``."""
+    root = out_root or new_work_dir(spark, "stream-totals")
+    source, glob = arrivals_of(spark, data_dir, "per_capita")
     entities = entity_dimension(read_table(spark, data_dir, "countries"),
                                 keep_lowest(read_table(spark, data_dir, "continent_map")),
                                 read_table(spark, data_dir, "continents"))
-    return continent_year_totals(spark, data_dir, entities, f"{root}/table",
-                                 f"{root}/checkpoint", glob="per_capita.parquet")
+    return continent_year_totals(spark, source, entities, f"{root}/table",
+                                 f"{root}/checkpoint", glob=glob)
 
 
-def stream_clean_continent_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the raw continent map into the clean map by upsert."""
-    root = new_work_dir(spark, "stream-clean-map")
-    return upsert_clean_map(spark, data_dir, f"{root}/table", f"{root}/checkpoint",
-                            glob="continent_map.parquet")
+def stream_clean_continent_map(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the raw continent map into the clean map by upsert; resumes in ``out_root``."""
+    root = out_root or new_work_dir(spark, "stream-clean-map")
+    source, glob = arrivals_of(spark, data_dir, "continent_map")
+    return upsert_clean_map(spark, source, f"{root}/table", f"{root}/checkpoint", glob=glob)

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from panelframe.operators.quality import approx_distinct_by
+from panelframe.operators.quality import distinct_by
 from panelframe.plans import crossings, quality, summaries
 from panelframe.sources.tables import load_panel
 
@@ -18,7 +18,7 @@ def test_distinct_estimate_is_exact_for_small_groups_and_close_for_large(spark):
     # Group 1 repeats few values many times; group 2 holds 5,000 distinct values.
     rows = [(1, i % 7) for i in range(3000)] + [(2, i) for i in range(5000)] + [(2, 3)] * 50
     df = spark.createDataFrame(rows, "g int, v int")
-    got = {r.g: r.estimate for r in approx_distinct_by(df, "g", "v").collect()}
+    got = {r.g: r.estimate for r in distinct_by(df, "g", "v").collect()}
     assert got[1] == 7
     assert abs(got[2] - 5000) <= 0.05 * 5000
 

@@ -60,3 +60,9 @@ def test_conflicting_keys_lists_sorted_groups(spark):
                       (None, "AS"), (None, "OR")])
     rows = [tuple(r) for r in conflicting_keys(df).collect()]
     assert rows == [("A", ["AF", "EU"], "AF")]
+
+
+def test_keep_lowest_keeps_the_other_columns_of_the_row_that_stays(spark):
+    df = spark.createDataFrame([("A", "EU", 1), ("A", "AF", 2), ("B", None, 3), ("B", "NA", 4), (None, "AS", 5)],
+                               "country_code string, continent_code string, line int")
+    assert sorted(map(tuple, keep_lowest(df).collect())) == [("A", "AF", 2), ("B", "NA", 4)]

@@ -67,3 +67,16 @@ def test_continent_totals_count_each_pair_once_across_restarts(spark, scratch):
                    ("Arvelian Coast", 2001, 1, Decimal("1.00")),
                    ("Arvelian Coast", 2002, 1, Decimal("2.00")),
                    ("Boreth Plains", 2001, 1, Decimal("3.00"))]
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_a_folder_of_parts(spark, scratch):
+    rows = [row for batch in FACT_BATCHES for row in batch]
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    _drop(spark, whole, "per_capita", rows, schemas.PER_CAPITA)
+    spark.createDataFrame(rows, schemas.PER_CAPITA).repartition(3).write.parquet(f"{parts}/per_capita.parquet")
+    want = {(row[0], row[1]) for row in rows}
+    for folder in (whole, parts):
+        got = jobs.stream_per_capita_ingest(spark, folder, f"{folder}-out").collect()
+        assert sorted((r.country_code, r.year) for r in got) == sorted(want)
+        again = jobs.stream_per_capita_ingest(spark, folder, f"{folder}-out")
+        assert again.count() == len(want)
