@@ -14,6 +14,7 @@ compared with the others, so every link between two components is found.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ MAX_DIFFERENT_BITS = 130
 """Two sets of similarity 0.8 differ in 84 bits on average, and in more than this
 once in a million times; at a similarity of 0.6 it is about 135."""
 
+PAIRS_PER_CELL = 5000
+"""Pairs that are confirmed together, about."""
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit values of 64-bit values."""
@@ -138,19 +142,29 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets have the similarity asked for."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    with_sets = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    """The pairs (``a``, ``b``) whose full sets have the similarity asked for.
+
+    Pairs are dealt into a square of cells by their two ids.  A set goes once to each
+    cell that needs it, however many pairs it has there."""
+    pairs = pairs.checkpoint()
+    side = max(1, math.ceil(math.sqrt(pairs.count() / PAIRS_PER_CELL)))
+    cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
+    placed = pairs.select("a", "b", cell.alias("cell"))
+    needed = (placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+              .join(sets, "doc_id").select("doc_id", "shingles", F.col("cell").alias("set_cell")))
+
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        of = {doc_id: np.frombuffer(values.as_py(), np.uint64) for doc_id, values in
+              zip(sets["doc_id"].to_pylist(), sets["shingles"])}
+        good = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            x, y = of[a], of[b]
+            least, most = sorted((len(x), len(y)))
+            both = len(np.intersect1d(x, y, assume_unique=True)) if 100 * least >= percent * most else 0
+            good.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+        return pairs.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    return placed.groupBy("cell").cogroup(needed.groupBy("set_cell")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
