@@ -7,8 +7,10 @@ differ estimates high similarities closely, so nearly all chance meetings are
 dismissed without their texts.  What remains is confirmed on the full sets.
 
 No bucket of a band is expanded into pairs.  Its members are compared with the
-one of smallest id; later only members that are not yet connected with it are
-compared with the others, so every link between two components is found.
+one of smallest id, then with the one that has the most common shingles.  A member
+that is not connected with that one afterwards meets only those others with which it
+shares one of its least common shingles: two sets can not be similar enough
+otherwise.  So every link between two components is found.
 """
 
 from __future__ import annotations
@@ -38,6 +40,13 @@ once in a million times; at a similarity of 0.6 it is about 135."""
 PAIRS_PER_CELL = 5000
 """Pairs that are confirmed together, about."""
 
+COUNTERS = 1 << 20
+"""Size of the table of shingle counts that each task gets, one byte each.  Shingles
+that share a counter cost time where they make a rare one look common, not links."""
+
+SIZE_STEP = 1.02
+"""Ratio between the bounds of the size classes of sets."""
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit values of 64-bit values."""
@@ -167,6 +176,92 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFr
     return placed.groupBy("cell").cogroup(needed.groupBy("set_cell")).applyInArrow(compare, "a long, b long")
 
 
+def _commonness(sets: DataFrame) -> np.ndarray:
+    """For each of ``COUNTERS`` groups of shingles, how common they are in ``sets``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for values in batch["shingles"]:
+                np.add.at(total, np.frombuffer(values.as_py(), np.uint64) % np.uint64(COUNTERS), 1)
+        counter = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(counter), pa.array(total[counter])], ["counter", "n"])
+
+    counts = (sets.select("shingles").mapInArrow(count, "counter long, n long")
+              .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # at most COUNTERS rows
+    common = np.zeros(COUNTERS, np.uint8)
+    common[counts["counter"]] = np.minimum(255, 4 * np.log2(counts["n"] + 1))
+    return common
+
+
+def _rare_first(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    return shingles[np.lexsort((shingles, common[shingles % np.uint64(COUNTERS)]))]
+
+
+def rare_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a set is looked for, and under which it looks for others.
+
+    All sets are ordered alike, rare shingles first.  Sets of n and m shingles that
+    are similar enough have ``percent * (n + m) / (100 + percent)`` in common, so the
+    first shingles of both, as many as may be missing and one more, overlap.  Keys
+    join a shingle with the size class of the set that is looked for.
+    """
+    n, ranked = len(shingles), _rare_first(shingles, common)
+    size_class = lambda size: int(math.log(size) / math.log(SIZE_STEP))
+    keys = lambda count, of_class: _mixed(ranked[:count] + np.array([of_class], np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    least, most = -(-percent * n // 100), 100 * n // percent
+    own = keys(n - least + 1, size_class(n))
+    others = []
+    for of_class in range(size_class(least), size_class(most) + 1):
+        smallest = max(least, math.floor(SIZE_STEP ** of_class))
+        shared = -(-percent * (n + smallest) // (100 + percent))
+        others.append(keys(max(0, n - shared + 1), of_class))
+    return own.view(np.int64), np.concatenate(others).view(np.int64)
+
+
+def _centres(members: DataFrame, sets: DataFrame, common) -> DataFrame:
+    """For each ``a`` of ``members`` the ``centre``: the member ``b`` whose rarest fifth
+    of shingles is the most common, so that it is likely to be near the others."""
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rates = []
+            for values in batch["shingles"]:
+                levels = np.sort(common.value[np.frombuffer(values.as_py(), np.uint64) % np.uint64(COUNTERS)])
+                rates.append(float(levels[:len(levels) // 5 + 1].mean()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rates, pa.float64())], ["b", "rate"])
+
+    rates = sets.select("doc_id", "shingles").mapInArrow(rate, "b long, rate double")
+    return members.join(rates, "b").groupBy("a").agg(F.max(F.struct("rate", "b"))["b"].alias("centre"))
+
+
+def _meetings(members: DataFrame, apart: DataFrame, sets: DataFrame, common, percent: int) -> DataFrame:
+    """Pairs of a document of ``apart`` (``a``, ``next``) and another of the ``members``
+    (``b``) of ``a`` that have a rare shingle in common."""
+    seeking = apart.select(F.col("next").alias("doc_id")).distinct().withColumn("seeks", F.lit(True))
+    members = members.join(apart.select("a").distinct(), "a", "left_semi")
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, others = [], []
+            for values, seeks in zip(batch["shingles"], batch["seeks"].to_pylist()):
+                found, looked_for = rare_keys(np.frombuffer(values.as_py(), np.uint64), common.value, percent)
+                own.append(found)
+                others.append(looked_for if seeks else [])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(own, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64()))],
+                ["doc_id", "own", "others"])
+
+    keys = (sets.join(seeking, "doc_id", "left").select("doc_id", "shingles", "seeks")
+            .mapInArrow(collect, "doc_id long, own array<long>, others array<long>").checkpoint())
+    found = members.join(keys.select(F.col("doc_id").alias("b"), "own"), "b").select("a", "b", F.explode("own").alias("key"))
+    looking = (apart.join(keys.select(F.col("doc_id").alias("next"), "others"), "next")
+               .select("a", "next", F.explode("others").alias("key")))
+    return _ordered(found.join(looking, ["a", "key"]).filter("b <> next"), "b", "next")
+
+
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The component of near-duplicates of every document.
 
@@ -182,7 +277,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     firsts = (signed.join(classes, "digest").filter("doc_id = class_id").select("doc_id", "bands", "sketch")
               .dropDuplicates(["doc_id"]))
     members = firsts.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "a")
+    pivots = members.groupBy("band").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     buckets = members.join(pivots, "band").checkpoint()
     sketch = firsts.select("doc_id", "sketch")
 
@@ -202,9 +297,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     more = confirm(_between(stars, found), sets, percent).checkpoint()
     links = links.unionByName(more)
     found = components(links)
-    # Members that their bucket's first one does not reach meet all its other members.
-    apart = _between(buckets, found).select("band", F.col("b").alias("next"))
-    more = confirm(alike(_between(_pairs(buckets, apart), found)), sets, percent)
+    # In buckets of two, the only pair has been compared.
+    buckets = buckets.filter("n > 2")
+    apart = _between(buckets, found).select("a").distinct()
+    members = buckets.join(apart, "a", "left_semi").select("a", "b").distinct().checkpoint()
+    sets = sets.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(sets))
+    central = members.join(_centres(members, sets, common), "a").filter("b <> centre").checkpoint()
+    tries = _between(_ordered(central, "b", "centre"), found)
+    links = links.unionByName(confirm(alike(tries), sets, percent).checkpoint())
+    found = components(links)
+    # A link between two components has an end outside that of the centre.
+    apart = (_between(central.select(F.col("a").alias("of"), F.col("centre").alias("a"), "b"), found)
+             .select(F.col("of").alias("a"), F.col("b").alias("next")).checkpoint())
+    more = confirm(alike(_between(_meetings(members, apart, sets, common, percent), found)), sets, percent)
     found = components(links.unionByName(more))
 
     of_class = (classes.join(found, classes["class_id"] == found["id"], "left")
@@ -222,12 +328,6 @@ def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").filter(differ).select(*pairs.columns)
 
 
-def _pairs(buckets: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each pivot (``band``, ``next``) with the other members of its bucket."""
-    return (buckets.select("band", "b").join(pivots, "band").filter("b <> next")
-            .select(F.least("b", "next").alias("a"), F.greatest("b", "next").alias("b")).distinct())
-
-
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
