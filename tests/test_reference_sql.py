@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelframe.plans import (cleanup, crossings, growth, jobs, leaders, quality,
+from panelframe.plans import (cleanup, crossings, dynamics, growth, jobs, leaders, quality,
                               reference_sql, reference_sql_names, summaries)
 from panelframe.streaming import jobs as streaming
 
@@ -14,7 +14,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
 REPORTS = {}
-for module in (cleanup, crossings, growth, jobs, leaders, quality, summaries, streaming):
+for module in (cleanup, crossings, dynamics, growth, jobs, leaders, quality, summaries, streaming):
     for name in reference_sql_names():
         if hasattr(module, name):
             REPORTS[name] = getattr(module, name)
