@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,18 @@ def test_repeated_passages_go_as_a_search_of_all_stretches_says(spark, odd, empt
     assert [got[i] for i in range(len(texts))] == want
     assert repeated_text.remove_repeats(odd).count() == len(ODD) - 1
     assert repeated_text.remove_repeats(empty).count() == 0
+
+
+def test_similar_sets_share_a_rare_key():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 40, near_dedup.COUNTERS).astype(np.uint8)
+    for size in [1, 2, 4, 5, 9, 40, 147, 900] * 20:
+        shingles = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        lost = rng.integers(0, size // 5 + 1)
+        added = rng.integers(0, 1 << 63, rng.integers(0, size // 5 + 1), dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(shingles)[lost:], added]))
+        both = len(np.intersect1d(shingles, other))
+        if 100 * both < 80 * (len(shingles) + len(other) - both):
+            continue
+        (own, looks), (other_own, other_looks) = (near_dedup.rare_keys(s, common, 80) for s in (shingles, other))
+        assert np.intersect1d(own, other_looks).size and np.intersect1d(other_own, looks).size
