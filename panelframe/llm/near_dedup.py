@@ -150,6 +150,14 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.filter("a > b").distinct().checkpoint()
 
 
+def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
+    """The components that ``more`` links leave of those already ``found``."""
+    more = more.checkpoint()
+    if more.isEmpty():
+        return found
+    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets have the similarity asked for.
 
@@ -290,28 +298,27 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     paired = buckets.select(F.col("b").alias("doc_id")).distinct()
     sets = _full_sets(docs.join(paired, "doc_id", "left_semi"), words).checkpoint()
 
-    # One pair for each document connects most groups; further pairs count only
-    # where they may connect two components.
-    links = confirm(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, percent).checkpoint()
-    found = components(links)
-    more = confirm(_between(stars, found), sets, percent).checkpoint()
-    links = links.unionByName(more)
-    found = components(links)
+    # One pair for each document connects most groups; further pairs, with the first
+    # members of buckets and with their centres, count only where they may connect two
+    # components.
+    found = components(confirm(stars.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, percent))
     # In buckets of two, the only pair has been compared.
     buckets = buckets.filter("n > 2")
     apart = _between(buckets, found).select("a").distinct()
-    members = buckets.join(apart, "a", "left_semi").select("a", "b").distinct().checkpoint()
-    sets = sets.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
-    common = docs.sparkSession.sparkContext.broadcast(_commonness(sets))
-    central = members.join(_centres(members, sets, common), "a").filter("b <> centre").checkpoint()
-    tries = _between(_ordered(central, "b", "centre"), found)
-    links = links.unionByName(confirm(alike(tries), sets, percent).checkpoint())
-    found = components(links)
+    # Dealt by both ids, as a third of all documents may have the same first one.
+    members = buckets.join(apart, "a", "left_semi").select("a", "b").repartition("a", "b").distinct().checkpoint()
+    of_members = sets.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(of_members))
+    # Both sides of the join are tables, so that Spark can split a group of very many members.
+    centres = _centres(members, of_members, common).checkpoint()
+    central = members.join(centres, "a").filter("b <> centre").checkpoint()
+    tries = alike(_between(_ordered(central, "b", "centre"), found)).unionByName(_between(stars, found)).distinct()
+    found = _joined(found, confirm(tries, sets, percent))
     # A link between two components has an end outside that of the centre.
     apart = (_between(central.select(F.col("a").alias("of"), F.col("centre").alias("a"), "b"), found)
              .select(F.col("of").alias("a"), F.col("b").alias("next")).checkpoint())
-    more = confirm(alike(_between(_meetings(members, apart, sets, common, percent), found)), sets, percent)
-    found = components(links.unionByName(more))
+    meetings = _meetings(members, apart, of_members, common, percent)
+    found = _joined(found, confirm(alike(_between(meetings, found)), of_members, percent))
 
     of_class = (classes.join(found, classes["class_id"] == found["id"], "left")
                 .select("digest", F.coalesce("component", "class_id").alias("component_id")))
