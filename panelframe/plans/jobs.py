@@ -116,6 +116,27 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     for name, schema in schemas.TABLES.items():
         check_declared_types(spark, table_path(data_dir, name), schema)
         tables[name] = read_table(spark, data_dir, name)
+    return _write_checked(spark, tables, out_dir)
+
+
+def ingest_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Like ``ingest_tables``, from CSV files or folders ``<csv_dir>/<table>.csv``.
+
+    Each has a header that names the declared columns in their order.  Empty fields
+    are null, and the code ``NA`` is text.  Another header or a value of another type
+    stops the job; files are split among tasks, so fields hold no line breaks.
+    """
+    tables = {}
+    for name, schema in schemas.TABLES.items():
+        path = f"{csv_dir.rstrip('/')}/{name}.csv"
+        found = spark.read.options(header="true", quote='"', escape='"').csv(path).columns
+        if found != schema.names:
+            raise ValueError(f"{path}: columns are {found}, declared {schema.names}")
+        tables[name] = read_csv(spark, path, schema, multi_line=False)
+    return _write_checked(spark, tables, out_dir)
+
+
+def _write_checked(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     _require_unique_keys(tables["continents"], "continent_code", "continents")
     _require_unique_keys(tables["countries"], "country_code", "countries")
     _require_consistent_fact(tables["per_capita"])

@@ -94,3 +94,45 @@ def test_run_reports_resumes_without_redoing_finished_reports(spark, scratch):
     assert first["duplicate_map_codes"] == 2
     assert first["clean_continent_map"] == 2
     assert list(first) == jobs.REPORT_ORDER
+
+
+def _csv_tables(folder, **changed):
+    """Small CSV tables made up for the test."""
+    tables = {
+        "continents": "continent_code,continent_name\nNA,North Arvelia\nBO,Boreth\n",
+        "countries": 'country_code,country_name\nA,"Aa, Republic of"\nB,"The ""Old"" Bb"\n',
+        "continent_map": "country_code,continent_code\nA,NA\n,BO\n",
+        "per_capita": "country_code,year,gdp_per_capita\nA,2011,1.50\nA,2011,1.50\nB,2012,\n",
+        "claimed_leaders": 'rank,continent_name,country_code,country_name,avg_gdp_per_capita\n'
+                           '1,Boreth,B,Bb,"$28,900.70"\n',
+    } | changed
+    os.makedirs(folder)
+    for name, text in tables.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    return folder
+
+
+def test_csv_tables_are_ingested_like_parquet(spark, scratch):
+    out = f"{scratch}/tables"
+    report = jobs.ingest_csv_tables(spark, _csv_tables(f"{scratch}/csv"), out)
+    assert {r.table_name: (r.rows_read, r.rows_written) for r in report.collect()} == {
+        "continents": (2, 2), "countries": (2, 2), "continent_map": (2, 2), "per_capita": (3, 2),
+        "claimed_leaders": (1, 1)}
+    read = lambda name: sorted(map(tuple, spark.read.parquet(f"{out}/{name}").collect()), key=repr)
+    assert read("countries") == [("A", "Aa, Republic of"), ("B", 'The "Old" Bb')]
+    assert read("continent_map") == [("A", "NA"), (None, "BO")]
+    assert read("claimed_leaders") == [(1, "Boreth", "B", "Bb", "$28,900.70")]
+    fact = spark.read.parquet(f"{out}/per_capita").select("country_code", "year", "gdp_per_capita")
+    assert sorted(map(tuple, fact.collect())) == [("A", 2011, money("1.50")), ("B", 2012, None)]
+
+
+@pytest.mark.parametrize("fact", [
+    "country_code,gdp_per_capita,year\nA,1.50,2011\n",
+    "country_code,year,gdp_per_capita\nA,soon,1.50\n",
+    "country_code,year,gdp_per_capita\nA,2011,1.50\nA,2011,2.50\n",
+])
+def test_csv_ingest_stops_before_it_writes(spark, scratch, fact):
+    with pytest.raises(Exception):
+        jobs.ingest_csv_tables(spark, _csv_tables(f"{scratch}/csv", per_capita=fact), f"{scratch}/tables")
+    assert not os.path.exists(f"{scratch}/tables")
