@@ -80,6 +80,7 @@ class Anchors:
         around = _pair(stretches[self.places], stretches[self.places + REACH])
         self.grams = _pair(grams[self.places], grams[self.places])
         self.keys = self.grams << _CONTEXT_BITS | around >> (np.uint64(64) - _CONTEXT_BITS)
+        self.tails = around.astype(np.uint32)  # with the key, all 64 bits of the surroundings' hash
 
     def repeated(self, statuses: np.ndarray) -> np.ndarray:
         """Which stretches lie in surroundings that an earlier document has."""
@@ -102,17 +103,17 @@ UNIQUE, VARIED, EARLIER = 0, 1, 2
 
 
 class IndexFamily:
-    """Sorted arrays of (key, first document, last document), merged as they grow."""
+    """Sorted arrays of (key, its tail, first document, last document), merged as they grow."""
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        self.levels.append(self._merged(keys, docs, docs))
+    def add(self, keys: np.ndarray, tails: np.ndarray, docs: np.ndarray) -> None:
+        self.levels.append(self._merged(keys, tails, docs, docs))
         while len(self.levels) > 1 and len(self.levels[-2][0]) < 2 * len(self.levels[-1][0]):
             self._merge_last()
 
-    def index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def index(self) -> tuple[np.ndarray, ...]:
         while len(self.levels) > 1:
             self._merge_last()
         return self.levels[0]
@@ -122,20 +123,26 @@ class IndexFamily:
         self.levels.append(self._merged(*(np.concatenate(pair) for pair in zip(b, a))))
 
     @staticmethod
-    def _merged(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _merged(keys: np.ndarray, tails: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        if not len(keys):
+            return keys, tails, first, last
         order = np.argsort(keys, kind="stable")  # sorted stretches merge in linear time
-        keys, first, last = keys[order], first[order], last[order]
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
-        if not len(starts):
-            return keys, first, last
-        return keys[starts], np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)
+        new_key, new_tail = np.diff(keys[order]) != 0, np.diff(tails[order]) != 0
+        if (new_tail & ~new_key).any():  # rare: equal keys with different tails
+            order = np.lexsort((tails, keys))
+            new_tail = np.diff(tails[order]) != 0
+        starts = np.flatnonzero(np.concatenate(([True], new_key | new_tail)))
+        return (keys[order][starts], tails[order][starts],
+                np.minimum.reduceat(first[order], starts), np.maximum.reduceat(last[order], starts))
 
 
-def _scan(index: tuple[np.ndarray, np.ndarray, np.ndarray], keys: np.ndarray, docs: np.ndarray,
+def _scan(index: tuple[np.ndarray, ...], keys: np.ndarray, tails: np.ndarray, docs: np.ndarray,
           group_bits: np.uint64) -> np.ndarray:
-    """The status of each key of a batch."""
-    known, first, last = index
+    """The status of each key of a batch; the index holds them all."""
+    known, known_tails, first, last = index
     at = np.searchsorted(known, keys)
+    while len(other := np.flatnonzero(known_tails[at] != tails)):
+        at[other] += 1
     status = np.where(first[at] < docs, EARLIER, UNIQUE).astype(np.uint8)
     if group_bits:  # keys that begin alike vary if several follow the same bytes in several documents
         group = known >> group_bits
@@ -146,7 +153,7 @@ def _scan(index: tuple[np.ndarray, np.ndarray, np.ndarray], keys: np.ndarray, do
     return status
 
 
-_BATCH = "batch long, range int, docs binary, counts binary, keys binary"
+_BATCH = "batch long, range int, docs binary, counts binary, keys binary, tails binary"
 
 
 def _look_up(batches: DataFrame, group_bits: int = 0) -> DataFrame:
@@ -154,14 +161,14 @@ def _look_up(batches: DataFrame, group_bits: int = 0) -> DataFrame:
     document that has a key with a status."""
     def index(table: pa.Table) -> pa.Table:
         rows = []
-        for docs, counts, keys in zip(table["docs"], table["counts"], table["keys"]):
+        for docs, counts, keys, tails in zip(table["docs"], table["counts"], table["keys"], table["tails"]):
             docs, counts = np.frombuffer(docs.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32)
-            rows.append((np.repeat(docs, counts), np.frombuffer(keys.as_py(), np.uint64)))
+            rows.append((np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(tails.as_py(), np.uint32), np.repeat(docs, counts)))
         family = IndexFamily()
-        for docs, keys in rows:
-            family.add(keys, docs)
+        for row in rows:
+            family.add(*row)
         whole = family.index()
-        statuses = [_scan(whole, keys, docs, np.uint64(group_bits)).tobytes() for docs, keys in rows]
+        statuses = [_scan(whole, *row, np.uint64(group_bits)).tobytes() for row in rows]
         return table.select(["batch", "range", "docs", "counts"]).append_column("statuses", pa.array(statuses, pa.binary()))
 
     def put_back(table: pa.Table) -> pa.Table:
@@ -178,24 +185,24 @@ def _look_up(batches: DataFrame, group_bits: int = 0) -> DataFrame:
             .groupBy("batch").applyInArrow(put_back, "doc_id long, found binary"))
 
 
-def _batch_rows(docs: list[int], keys: list[np.ndarray], ranges: list[np.ndarray]) -> pa.RecordBatch:
+def _batch_rows(docs: list[int], keys: list[np.ndarray], tails: list[np.ndarray], ranges: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each range with the keys of a batch of documents, in their order.
     The batch is named by its first document."""
-    columns: list[list] = [[], [], [], [], []]
+    columns: list[list] = [[], [], [], [], [], []]
     if docs:
         counts = [len(k) for k in keys]
         owner = np.repeat(np.arange(len(docs)), counts)
-        all_keys, all_ranges = np.concatenate(keys), np.concatenate(ranges)
+        all_keys, all_tails, all_ranges = np.concatenate(keys), np.concatenate(tails), np.concatenate(ranges)
         order = np.argsort(all_ranges, kind="stable")
         starts = np.flatnonzero(np.diff(all_ranges[order], prepend=-1))
         for part in np.split(order, starts[1:]) if len(order) else []:
             own, n = np.unique(owner[part], return_counts=True)
             for column, value in zip(columns, (docs[0], int(all_ranges[part[0]]), np.asarray(docs, np.int64)[own].tobytes(),
-                                               n.astype(np.uint32).tobytes(), all_keys[part].tobytes())):
+                                               n.astype(np.uint32).tobytes(), all_keys[part].tobytes(), all_tails[part].tobytes())):
                 column.append(value)
-    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                      ["batch", "range", "docs", "counts", "keys"])
+                                      ["batch", "range", "docs", "counts", "keys", "tails"])
 
 
 def _statuses(found: bytes | None, ranges: np.ndarray) -> np.ndarray:
@@ -220,38 +227,39 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = np.uint64(max(1, -(-size // RANGE_BYTES)))
     range_of = lambda hashes: ((hashes >> np.uint64(40)) % parts).astype(np.int32)
 
-    def batched(keys_of: Callable[[bytes, bytes | None], tuple[np.ndarray, np.ndarray]]):
+    def batched(keys_of: Callable[[bytes, bytes | None], tuple[np.ndarray, np.ndarray, np.ndarray]]):
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, keys, ranges, held = [], [], [], 0
+                ids, keys, tails, ranges, held = [], [], [], [], 0
                 for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
                     found = batch["found"][i].as_py() if "found" in batch.schema.names else None
                     data = batch["data"][i].as_py()
                     if doc_id is None or len(data) < PASSAGE:
                         continue
-                    k, r = keys_of(data, found)
+                    k, t, r = keys_of(data, found)
                     if len(k):
                         ids.append(doc_id)
                         keys.append(k)
+                        tails.append(t)
                         ranges.append(r)
                         held += len(k)
                     if held > 2_000_000:
-                        yield _batch_rows(ids, keys, ranges)
-                        ids, keys, ranges, held = [], [], [], 0
-                yield _batch_rows(ids, keys, ranges)
+                        yield _batch_rows(ids, keys, tails, ranges)
+                        ids, keys, tails, ranges, held = [], [], [], [], 0
+                yield _batch_rows(ids, keys, tails, ranges)
         return emit
 
-    def anchor_keys(data: bytes, _) -> tuple[np.ndarray, np.ndarray]:
+    def anchor_keys(data: bytes, _) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         anchors = Anchors(data)
-        return anchors.keys, range_of(anchors.grams)
+        return anchors.keys, anchors.tails, range_of(anchors.grams)
 
-    def stretch_keys(data: bytes, found) -> tuple[np.ndarray, np.ndarray]:
+    def stretch_keys(data: bytes, found) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int32)
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int32)
         anchors = Anchors(data)
         statuses = _statuses(found, range_of(anchors.grams))
         keys = anchors.stretches[anchors.open_stretches(statuses, anchors.repeated(statuses))]
-        return keys, range_of(keys)
+        return keys, np.zeros(len(keys), np.uint32), range_of(keys)  # a stretch's key is its whole hash
 
     passages = _look_up(texts.mapInArrow(batched(anchor_keys), _BATCH), int(_CONTEXT_BITS)).checkpoint()
     # One plan uses these rows twice, so that Spark shuffles the texts once.

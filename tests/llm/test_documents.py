@@ -173,6 +173,18 @@ def test_repeated_passages_go_as_a_search_of_all_stretches_says(spark, odd, empt
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_text_stays_when_the_keys_of_its_anchors_clash(spark):
+    # Made-up letters: both texts have one anchor, the same 24 letters in the middle, and
+    # the hashes of their different surroundings begin with the same 35 bits.
+    texts = ["vdtswlxbnlgspenbjmdmtlczhyjlqelxyvckwmevizchevnsstzxnpdyphroqxqymjvljacyhfmo",
+             "dubboffkpomhvtuwkzajfobptdjlqelxyvckwmevizchevnsstuhxicxnambfxcjaphhlpxtoptn"]
+    first, second = (repeated_text.Anchors(text.encode()) for text in texts)
+    assert first.keys.tolist() == second.keys.tolist() and len(first.keys) == 1
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([*texts, texts[1]])], SCHEMA)
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_similar_sets_share_a_rare_key():
     rng = np.random.default_rng(5)
     common = rng.integers(0, 40, near_dedup.COUNTERS).astype(np.uint8)
