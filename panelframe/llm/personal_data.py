@@ -1,11 +1,12 @@
 """Finding personal data, and the words that give it away.
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers: the
-protected entities.  Words near an entity can reveal it even when it is removed
-itself, so the whole corpus is asked how much each of them tells: a word's
-pointwise mutual information with the entity, as a part of the information that
-the entity itself carries.  Words above the disclosure threshold are sanitised
-with the entity.  All work is done by Spark's own functions.
+protected entities.  Words of the same document can reveal an entity even when it
+is removed itself, so the whole corpus is asked how much each of them tells: a
+word's pointwise mutual information with the entity, as a part of the information
+that the entity itself carries.  Words above the disclosure threshold are sanitised
+wherever they stand, also in documents without the entity.  All work is done by
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.llm.common import read_corpus
-
-CONTEXT_CHARACTERS = 100
-"""Text on either side of an entity in which words may reveal it."""
+from panelframe.operators.dimensions import bounded_broadcast
 
 DISCLOSURE = 0.8
 """Part of an entity's information that a word may tell at most."""
@@ -24,6 +23,9 @@ DISCLOSURE = 0.8
 MIN_TOGETHER = 3
 """Documents in which a word and an entity meet before the corpus counts as evidence."""
 
+BROADCAST_WORDS = 1_000_000
+"""Most revealing words that every executor holds at once; more are joined by a shuffle."""
+
 KINDS = ("email", "ip", "card", "phone")
 
 # A run of characters is tried from its start only, and no part of it is given
@@ -54,15 +56,17 @@ _VALID = {
     "phone": f"length({_DIGITS}) BETWEEN 9 AND 15",
 }
 
-_WORD = r"\p{L}{4,}+"
+_LETTER = r"\p{L}"
+"""What words consist of."""
+
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
 def _matches(text: str, pattern: str, kind: int) -> str:
-    """SQL for the matches of a pattern in order, with their code-point positions:
-    the text between the matches tells where each begins."""
+    """SQL for the matches of a pattern (SQL, too) in order, with their code-point
+    positions: the text between the matches tells where each begins."""
     return f"""aggregate(
-        zip_with(split({text}, r'{pattern}', -1), regexp_extract_all({text}, r'{pattern}', 0),
+        zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0),
                  (gap, value) -> named_struct('gap', length(gap), 'value', value)),
         named_struct('at', 0, 'spans', CAST(array() AS {_SPANS})),
         (s, x) -> IF(x.value IS NULL, s, named_struct(
@@ -75,61 +79,65 @@ def _matches(text: str, pattern: str, kind: int) -> str:
 def pattern_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with ``entities``: the spans found by pattern, by start, then kind."""
     empty = f"CAST(array() AS {_SPANS})"
-    found = [f"IF({_HINTS[kind]}, filter({_matches('text', PATTERNS[kind], i)}, x -> {_VALID[kind]}), {empty})"
+    found = [f"IF({_HINTS[kind]}, filter({_matches('text', f"r'{PATTERNS[kind]}'", i)}, x -> {_VALID[kind]}), {empty})"
              for i, kind in enumerate(KINDS)]
     return docs.withColumn("entities", F.expr(f"array_sort(concat({', '.join(found)}))"))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id`` and ``words``, the spans of words that tell too much of an entity nearby.
+# The text with spaces in place of its entities, so that all else keeps its position.
+_OUTSIDE = """aggregate(entities, named_struct('at', 0, 'out', ''),
+    (s, x) -> IF(x.end <= s.at, s, named_struct('at', x.end, 'out', concat(
+        s.out, substring(text, s.at + 1, x.start - s.at), repeat(' ', x.end - greatest(x.start, s.at))))),
+    s -> concat(s.out, substring(text, s.at + 1)))"""
+
+_WORDS = rf"filter(array_distinct(split({_OUTSIDE}, r'[^{_LETTER}]++')), x -> length(x) > 3)"
+_TERMS = f"array_distinct(transform({_WORDS}, x -> lower(x)))"
+
+
+def revealing_terms(marked: DataFrame, found: DataFrame) -> DataFrame:
+    """``term``: the words, in lower case, that tell too much of an entity.
 
-    ``found`` has ``doc_id``, ``text`` and ``entities`` of the documents with any.
-    How often each word occurs is counted over all ``docs``.
+    ``marked`` has ``doc_id``, ``text`` and ``entities`` of all documents, ``found``
+    those of the documents with any entity.  Words and entities meet anywhere in a
+    document; words inside an entity do not count.
     """
-    near = found.select("doc_id", "text", F.explode("entities").alias("entity")).selectExpr(
-        "doc_id", "entity.value AS entity", "entity.start AS entity_start", "entity.end AS entity_end",
-        f"greatest(entity.start - {CONTEXT_CHARACTERS}, 0) AS begin", "length(text) AS whole",
-        f"substring(text, greatest(entity.start - {CONTEXT_CHARACTERS}, 0) + 1, "
-        f"entity.end - greatest(entity.start - {CONTEXT_CHARACTERS}, 0) + {CONTEXT_CHARACTERS}) AS context")
-    words = near.select("*", F.explode(F.expr(_matches("context", _WORD, len(KINDS)))).alias("word")).filter(
-        # no part of the entity, and not cut off by the edge of the context
-        "(begin + word.end <= entity_start OR begin + word.start >= entity_end)"
-        " AND (word.start > 0 OR begin = 0) AND (word.end < length(context) OR begin + length(context) = whole)")
-    words = words.selectExpr("doc_id", "entity", "lower(word.value) AS term", "begin + word.start AS start",
-                             "begin + word.end AS end", "word.value AS value").checkpoint()
-
-    together = (words.select("doc_id", "entity", "term").distinct().groupBy("entity", "term")
-                .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= MIN_TOGETHER))
-    entities = words.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    asked = together.select("term").distinct().withColumnRenamed("term", "asked")
-    terms = (docs.select(F.explode(F.expr(rf"array_distinct(split(lower(text), r'[^\p{{L}}]++'))")).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(asked, F.col("term") == F.col("asked"), "left_semi"))
-    total = docs.count()
+    held = found.select("doc_id", F.explode(F.expr("transform(entities, x -> x.value)")).alias("entity")).distinct()
+    # An entity of fewer documents meets no word often enough.
+    entities = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).filter(F.col("n_entity") >= MIN_TOGETHER)
+    known = held.join(entities, "entity").withColumnRenamed("doc_id", "known_doc")
+    words = found.select("doc_id", F.expr(_TERMS).alias("terms"))
+    together = (words.join(known, F.col("doc_id").eqNullSafe(F.col("known_doc")))
+                .select("doc_id", "entity", "n_entity", F.explode("terms").alias("term")))
+    if not found.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        together = together.distinct()  # rows that share an id are one document
+    together = (together.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
+                .filter(F.col("n_both") >= MIN_TOGETHER))
+    terms = marked.select(F.explode(F.expr(_TERMS)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    total = marked.count()
     information = F.log2(F.lit(float(total)) / F.col("n_entity"))
     mutual = F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_entity")))
-    telling = (together.join(entities, "entity").join(terms, "term")
-               .filter((information > 0) & (mutual >= DISCLOSURE * information)).select("entity", "term"))
-    span = F.struct("start", F.lit(len(KINDS)).alias("kind"), "end", "value")
-    return (words.join(telling, ["entity", "term"]).select("doc_id", span.alias("span")).distinct()
-            .groupBy("doc_id").agg(F.collect_list("span").alias("words")))
+    return (together.join(terms, "term").filter((information > 0) & (mutual >= DISCLOSURE * information))
+            .select("term").distinct())
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, ``entities`` and ``spans`` of every document.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Null counts as
-    empty.  ``spans`` adds the revealing words to the entities, by start.  Rows that
-    share an id share the words found in any of them, where their text has them.
+    empty.  ``spans`` adds every occurrence of a revealing word outside the entities,
+    by start.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = pattern_spans(texts)
-    slim = marked.filter("size(entities) > 0").checkpoint()
-    words = revealing_words(texts, slim).withColumnRenamed("doc_id", "word_doc")
-    both = slim.join(words, F.col("doc_id") == F.col("word_doc"), "left")
-    here = f"filter(coalesce(words, CAST(array() AS {_SPANS})), x -> substring(text, x.start + 1, x.end - x.start) = x.value)"
-    both = both.select("doc_id", "text", "entities", F.expr(f"array_sort(concat(entities, {here}))").alias("spans"))
-    clean = marked.filter("size(entities) = 0").select("doc_id", "text", "entities", F.col("entities").alias("spans"))
-    return both.unionByName(clean)
+    marked = pattern_spans(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    terms = revealing_terms(marked, marked.filter("size(entities) > 0").checkpoint()).checkpoint()
+    words = (marked.select(F.col("doc_id").alias("word_doc"), F.explode(F.expr(_WORDS)).alias("word"))
+             .join(bounded_broadcast(terms, BROADCAST_WORDS), F.lower("word") == F.col("term"))
+             .groupBy("word_doc").agg(F.collect_set("word").alias("words")))
+    # Words hold no character that a pattern could take for more than itself.
+    pattern = f"concat(r'(?<![{_LETTER}])(?:', array_join(words, '|'), r')(?![{_LETTER}])')"
+    both = marked.join(words, F.col("doc_id").eqNullSafe(F.col("word_doc")), "left").withColumn("outside", F.expr(
+        f"IF(words IS NULL, '', {_OUTSIDE})"))
+    spans = f"IF(words IS NULL, entities, array_sort(concat(entities, {_matches('outside', pattern, len(KINDS))})))"
+    return both.select("doc_id", "text", "entities", F.expr(spans).alias("spans"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_words_that_only_occur_with_an_entity_are_sanitised(spark):
     assert clean[0] == "ask  at <email> today please" and clean[10] == texts[10]
 
 
+def test_revealing_words_are_sanitised_wherever_they_stand(spark):
+    # Made-up name and address; "so on" fills more than 100 characters.
+    far = "so on " * 40
+    texts = [f"Quibbleton {far}q@made.up {far}QUIBBLETON"] * 4 + ["so on, Quibbleton."] + ["so on Quibble"] * 60
+    got = spans(spark, texts, "spans")
+    assert got[0] == ["Quibbleton", "q@made.up", "QUIBBLETON"] and got[4] == ["Quibbleton"] and got[5] == []
+
+
 def test_search_equals_a_comparison_with_all_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-50, 50, (400, 8)).astype(float)
