@@ -56,8 +56,8 @@ _VALID = {
     "phone": f"length({_DIGITS}) BETWEEN 9 AND 15",
 }
 
-_LETTER = r"\p{L}"
-"""What words consist of."""
+_LETTER = r"\p{L}\p{M}\p{N}"
+"""What words consist of: letters with their marks, and digits."""
 
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
@@ -90,7 +90,7 @@ _OUTSIDE = """aggregate(entities, named_struct('at', 0, 'out', ''),
         s.out, substring(text, s.at + 1, x.start - s.at), repeat(' ', x.end - greatest(x.start, s.at))))),
     s -> concat(s.out, substring(text, s.at + 1)))"""
 
-_WORDS = rf"filter(array_distinct(split({_OUTSIDE}, r'[^{_LETTER}]++')), x -> length(x) > 3)"
+_WORDS = rf"filter(array_distinct(split({_OUTSIDE}, r'[^{_LETTER}]++')), x -> x != '')"
 _TERMS = f"array_distinct(transform({_WORDS}, x -> lower(x)))"
 
 

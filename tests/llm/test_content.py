@@ -61,10 +61,10 @@ def test_personal_data_is_found_by_pattern(spark):
 
 def test_words_that_only_occur_with_an_entity_are_sanitised(spark):
     texts = ["ask Quibbleton at q@made.up today please"] * 4 + ["ask them today please"] * 40
-    assert spans(spark, texts, "spans")[0] == ["Quibbleton", "q@made.up"]
+    assert spans(spark, texts, "spans")[0] == ["Quibbleton", "at", "q@made.up"]  # no other text has "at"
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
-    assert clean[0] == "ask  at <email> today please" and clean[10] == texts[10]
+    assert clean[0] == "ask   <email> today please" and clean[10] == texts[10]
 
 
 def test_revealing_words_are_sanitised_wherever_they_stand(spark):
@@ -75,6 +75,18 @@ def test_revealing_words_are_sanitised_wherever_they_stand(spark):
     assert got[0] == ["Quibbleton", "q@made.up", "QUIBBLETON"] and got[4] == ["Quibbleton"] and got[5] == []
 
 
+def test_short_words_and_numbers_can_reveal(spark):
+    # Made-up names, address and customer number; "so on" fills more than 100 characters.
+    far = "so on " * 40
+    texts = [f"Kim 김민 x77 {far}k@made.up {far}KIM"] * 4 + ["so on, Kim. Kimono x77"] + ["so on Kimono"] * 60
+    got = spans(spark, texts, "spans")
+    assert got[0] == ["Kim", "김민", "x77", "k@made.up", "KIM"]
+    assert got[4] == ["Kim", "x77"] and got[5] == []
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(docs).collect()}
+    assert clean[4] == "so on, . Kimono " and clean[0] == f"   {far}<email> {far}"
+
+
 def test_search_equals_a_comparison_with_all_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-50, 50, (400, 8)).astype(float)
