@@ -98,9 +98,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
             rows = _matrix(batch["vector"], width)
             length = np.linalg.norm(rows, axis=1)[:, None]
             middle = rows @ pivots.T
-            least = (middle[:, :, None] - length[:, :, None] * inner).reshape(len(rows), -1)
-            bound = np.partition(least, -(k + 1), axis=1)[:, -(k + 1)]
             with np.errstate(invalid="ignore"):
+                # Places that a small cell leaves empty promise no score, whatever the query's length.
+                least = np.where(np.isinf(inner), -np.inf, middle[:, :, None] - length[:, :, None] * inner)
+                bound = np.partition(least.reshape(len(rows), -1), -(k + 1), axis=1)[:, -(k + 1)]
                 most = np.where(np.isneginf(radius), -np.inf, middle + length * np.maximum(radius, 0))
             slack = 1e-9 * (1 + np.abs(middle).max(1) + length[:, 0] * np.maximum(radius, 0).max())
             query, cell = np.nonzero((most >= (bound - slack)[:, None]) & ~np.isneginf(radius))

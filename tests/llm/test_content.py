@@ -91,6 +91,7 @@ def test_search_equals_a_comparison_with_all_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-50, 50, (400, 8)).astype(float)
     vectors[100:250] = vectors[100]  # many ties
+    vectors[40] = 0  # a query that scores 0 everywhere
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
     got: dict[int, list] = {}
