@@ -3,13 +3,14 @@
 A source that should give more words than it has is repeated whole; what is
 left of its budget is filled by choosing documents.  The choice is made on
 counts: documents are counted by exact length, each length gives its share of
-the budget, and a bounded-knapsack search over the spare documents closes the
-gap that rounding leaves.  Only then are documents chosen, at random by a seed,
+the budget, rounded up or down by a seeded draw, and a bounded-knapsack search over
+the spare documents closes the small gap that is left.  Only then are documents chosen, at random by a seed,
 as many of each length as the counts say.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 import pandas as pd
@@ -44,15 +45,30 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
-def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
+def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int | str = 0) -> list[int]:
     """How many documents of each length to take so that their lengths add up
-    to ``budget``, or as near below it as the knapsack search finds."""
+    to ``budget``, or as near below it as the knapsack search finds.
+
+    Each length's share is rounded up with its remainder as the chance, so that
+    rare lengths are as likely to be taken as common ones."""
     total = sum(length * count for length, count in zip(lengths, counts))
     if not 0 < budget < total:
         return [count if budget > 0 else 0 for count in counts]
-    taken = [count * budget // total for count in counts]
+    rng = random.Random(seed)
+    # Remainders are carried from each length to the next, which keeps the sum near the budget.
+    taken, carried = [0] * len(counts), rng.randrange(total)
+    by_length = sorted(range(len(lengths)), key=lambda i: lengths[i])
+    for i in by_length:
+        taken[i], remainder = divmod(counts[i] * budget, total)
+        up, carried = divmod(carried + remainder, total)
+        taken[i] += up
     left = budget - sum(length * n for length, n in zip(lengths, taken))
-    order = sorted((i for i, length in enumerate(lengths) if length), key=lambda i: -lengths[i])
+    order = [i for i in by_length if lengths[i]]
+    rng.shuffle(order)
+    for i in order:
+        if left < 0 and taken[i]:
+            taken[i] -= 1
+            left += lengths[i]
     for i in order:
         if left > KNAPSACK_BUDGET:
             more = min(counts[i] - taken[i], -(-(left - KNAPSACK_BUDGET) // lengths[i]), left // lengths[i])
@@ -100,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], seed: int = 11) -> Da
         source = table["source"].iloc[0]
         size, target = plan[None if pd.isna(source) else source]
         whole, budget = divmod(round(target), size) if size else (0, 0)
-        more = fit_budget(table["size"].tolist(), table["documents"].tolist(), budget)
+        more = fit_budget(table["size"].tolist(), table["documents"].tolist(), budget, f"{seed} {source}")
         return pd.DataFrame({"fitted_source": table["source"], "fitted_size": table["size"], "source_size": size,
                              "target": target, "whole": whole, "more": more})
 

@@ -83,6 +83,15 @@ def test_the_budget_is_met_exactly_where_lengths_allow():
             assert got == budget
 
 
+def test_rare_lengths_are_chosen_by_the_seed():
+    lengths, times = list(range(1, 401)), [0] * 400
+    for seed in range(300):
+        taken = mixing.fit_budget(lengths, [1] * 400, sum(lengths) // 4, seed)
+        assert sum(map(int.__mul__, lengths, taken)) == sum(lengths) // 4
+        times = list(map(int.__add__, times, taken))
+    assert all(30 < n < 130 for n in times)  # 75 of 300 draws are expected
+
+
 def test_mixing_takes_near_the_targets(odd, empty):
     rows = mixing.mix_sources(odd, (1, 2)).collect()
     assert len(rows) == len(ODD) and all(r.taken == r["size"] * r.copies and r.copies <= 3 for r in rows)
