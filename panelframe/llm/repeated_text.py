@@ -1,14 +1,15 @@
 """Removing long passages that earlier documents already have.
 
-The index is a logarithmic family of sparse suffix arrays.  Suffixes start at
-anchors: places that the text around them chooses, so that equal passages have
-equal anchors and every stretch of ``PASSAGE`` bytes holds one.  An anchor's key
-orders it by the bytes that follow it and then by its whole surroundings.  Each
-batch of documents brings a sorted array of keys; arrays of equal size are merged,
+The index is a logarithmic family of sorted arrays of hashed anchors: places that
+the text around them chooses, so that equal passages have equal anchors and every
+stretch of ``PASSAGE`` bytes holds one.  An anchor's key joins a hash of the bytes
+that follow it and one of its whole surroundings, so equal texts stand together,
+though not in the order of the text.  Each batch of documents brings a sorted array of keys; arrays of equal size are merged,
 so a key is merged a logarithmic number of times.  The order of the keys is cut
 into ranges that are indexed on their own, each in one task of bounded size.
 
-Scanning a batch against the index tells which anchors stand in surroundings that
+Batches come in any order, so they are looked up once all of a range are merged.
+That tells which anchors stand in surroundings that
 an earlier document has: all of that text repeats.  Where a passage begins or
 ends, surroundings differ and only some stretches repeat; the stretches around
 such anchors are looked up one by one in a second index of the same kind.
