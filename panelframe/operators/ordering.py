@@ -4,8 +4,8 @@ A window partitioned by group sends each group to one task.  When groups are
 few and one of them holds a third of all rows (a continent, a year), that task
 does a third of the work.  ``number_rows`` instead range-partitions the rows on
 (group, order), so a hot group spans many tasks, numbers and sums each slice
-locally, and adds the counts and sums of the earlier slices of the same group,
-taken from a table with one row per slice.
+where it lies, and adds the counts and sums of the earlier slices of the same
+group, taken from a table with one row per slice.
 
 Bounded results use Spark's own limits: a row-number filter of at most
 ``WINDOW_LIMIT`` rows per group is planned as a partial top-k before the
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from panelframe.operators import slices
 from panelframe.operators.dimensions import is_bounded
 from panelframe.schemas import TOTAL
 
@@ -38,7 +39,7 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
                 running: str = "running_total") -> DataFrame:
     """Add ``row_num`` (1-based within each ``partition_by`` group, in
     ``order_by`` order) and, when ``value`` is given, ``running`` (the sum of the
-    non-null values of this row and every earlier row; null while there are none).
+    non-null values of this row and every earlier row, to two places; null while there are none).
 
     ``order_by`` must order each group totally, so end it with a unique key.
     Needs a checkpoint folder (``spark.checkpoint.dir``).
@@ -47,37 +48,14 @@ def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence,
     order = _cols(order_by)
     if value is None:
         return _number_sorted_slices(df, groups, order, row_num)
-    # Range bounds come from a sample whose outcome depends on row order after
-    # upstream shuffles, so the sliced rows are materialised once in the shared
-    # checkpoint folder: the per-slice totals and the local numbering must see
-    # the same slices, also when a lost executor forces a recomputation.
-    ranged = (df.repartitionByRange(*_cols(groups), *order)
-              .withColumn(_SLICE, F.spark_partition_id())
-              .checkpoint(eager=True))
-    local_w = W.partitionBy(*groups, _SLICE).orderBy(*order)
-    upto = local_w.rowsBetween(W.unboundedPreceding, W.currentRow)
-    local = ranged.withColumn("_local_rn", F.row_number().over(local_w))
-    aggs = [F.count(F.lit(1)).alias("_slice_rows")]
-    if value is not None:
-        local = local.withColumn("_local_sum", F.sum(value).over(upto))
-        aggs.append(F.sum(value).alias("_slice_sum"))
-    slices = local.groupBy(*groups, _SLICE).agg(*aggs)
-    before = W.partitionBy(*groups).orderBy(_SLICE).rowsBetween(W.unboundedPreceding, -1)
-    offsets = slices.select(
-        *groups, _SLICE,
-        F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_rows_before"),
-        *([F.sum("_slice_sum").over(before).alias("_sum_before")] if value else []))
-    keys = [*groups, _SLICE]
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = local.join(offsets, cond).drop(*[offsets[k] for k in keys])
-    out = joined.withColumn(row_num, (F.col("_rows_before") + F.col("_local_rn")).cast("bigint"))
-    drop = ["_local_rn", "_rows_before", _SLICE]
-    if value is not None:
-        total = F.when(F.col("_local_sum").isNull(), F.col("_sum_before")).otherwise(
-            F.col("_local_sum") + F.coalesce(F.col("_sum_before"), F.lit(0)))
-        out = out.withColumn(running, total.cast(TOTAL))
-        drop += ["_local_sum", "_sum_before"]
-    return out.drop(*drop)
+    sliced = slices.sorted_slices(df, groups, order, value)
+    first_valued = F.min(F.when(F.col(value).isNotNull(), F.col(slices.POSITION)))
+    offsets = slices.slice_offsets(sliced, groups, value, first_valued.alias("_valued"))
+    offsets = offsets.withColumn("_valued", F.min("_valued").over(W.partitionBy(*groups)))
+    total = (F.col("_sum_before") + F.col(slices.BEFORE) - F.col("_base") + F.coalesce(F.col(value), F.lit(0)))
+    return slices.with_offsets(sliced, offsets, groups).select(
+        *df.columns, (F.col("_rows_before") + F.col(slices.POSITION) - F.col("_first") + 1).cast("bigint").alias(row_num),
+        F.when(F.col(slices.POSITION) >= F.col("_valued"), total).cast(TOTAL).alias(running))
 
 
 def _number_sorted_slices(df: DataFrame, groups: list[str], order: list[Column],

@@ -4,8 +4,10 @@ before any shuffle, and only size-checked lookups are broadcast."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelframe.operators.cumulative import running_totals
 from panelframe.operators.ordering import number_rows
 from panelframe.plans import growth, leaders, summaries
 
@@ -59,3 +61,14 @@ def test_row_numbering_joins_offsets_without_moving_the_rows(spark):
     # The numbered rows come straight from the checkpointed slices: no
     # exchange and no sort between them and the join with the offsets.
     assert "Scan ExistingRDD" in lines[join + 1]
+
+
+@pytest.mark.parametrize("frame", ["range", "rows"])
+def test_running_totals_leave_the_rows_in_their_slices(spark, frame):
+    df = spark.range(0, 20000).select((F.col("id") % 3).alias("g"), (F.col("id") % 7).alias("k"), F.col("id").alias("code"),
+                                      F.col("id").cast("decimal(18,2)").alias("v"))
+    lines = _plan(running_totals(df, ["g"], F.col("k"), "v", "code", frame)).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    scan = next(i for i, line in enumerate(lines) if "Scan ExistingRDD" in line)
+    assert "BroadcastHashJoin" in lines[join] and scan > join
+    assert not any(word in line for line in lines[join:scan] for word in ("Exchange", "Sort"))
