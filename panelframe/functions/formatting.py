@@ -31,5 +31,5 @@ def percent(value: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Read money text such as ``$28,900.70`` back as a ``decimal(38,2)``."""
-    return F.regexp_replace(text, r"[$,]", "").cast(TOTAL)
+    """Read money text such as ``$28,900.70`` back as a ``decimal(38,2)``; other text gives null."""
+    return F.regexp_replace(text, r"[$,]", "").try_cast(TOTAL)

@@ -25,8 +25,9 @@ def continent_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     that falls from the continent's first to its last year."""
     rows = enriched(load_panel(spark, data_dir)).filter(F.col(VALUE).isNotNull())
     value = F.col(VALUE).cast("double")
-    mean = F.avg(value)
-    variation = F.when(mean == 0, None).when(F.min(VALUE) == F.max(VALUE), 0.0).otherwise(F.stddev_pop(value) / mean)
+    # Whether the mean is 0 is asked of the exact sum; a mean of doubles may miss 0 by a hair.
+    variation = (F.when(F.sum(VALUE) == 0, None).when(F.min(VALUE) == F.max(VALUE), 0.0)
+                 .otherwise(F.stddev_pop(value) / F.avg(value)))
     yearly = rows.groupBy("continent_name", "year").agg(F.count(VALUE).alias("n_values"), variation.alias("variation"))
     known, continent = F.when(F.col("variation").isNotNull(), F.col("year")), W.partitionBy("continent_name")
     change = F.max_by("variation", known).over(continent) - F.min_by("variation", known).over(continent)

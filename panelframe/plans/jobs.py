@@ -9,9 +9,12 @@ or one of its own inputs.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelframe import schemas
 from panelframe.operators.cleaning import duplicate_keys, keep_lowest
-from panelframe.operators.quality import classify_rows
 from panelframe.plans import crossings, growth, leaders, summaries
 from panelframe.session import new_work_dir
 from panelframe.sources import files
-from panelframe.sources.csv import read_csv, write_csv
+from panelframe.sources.csv import read_csv, read_delivery, write_csv
 from panelframe.sources.tables import (Panel, check_declared_types, load_panel,
                                        read_table, table_path)
 
@@ -97,11 +99,13 @@ def _require_unique_keys(df: DataFrame, key: str, table: str) -> None:
 
 
 def _require_consistent_fact(fact: DataFrame) -> None:
-    bad = (classify_rows(fact)
-           .filter(F.col("reason").isin("null_code", "null_year", "conflicting_value"))
-           .limit(1).collect())
+    value = F.col("gdp_per_capita")
+    pairs = fact.groupBy("country_code", "year").agg(
+        (F.coalesce(F.min(value) < F.max(value), F.lit(False))
+         | ((F.count(value) > 0) & (F.count(value) < F.count(F.lit(1))))).alias("differs"))
+    bad = pairs.filter("country_code IS NULL OR year IS NULL OR differs").limit(1).collect()
     if bad:
-        raise ValueError(f"per_capita fails validation: {bad[0].asDict()}")
+        raise ValueError(f"per_capita has a null key or a code-year pair with two values: {bad[0].asDict()}")
 
 
 def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -109,7 +113,8 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     write them under ``out_dir``; the fact goes without repeats, partitioned by year.
 
     A column of another type, a null or repeated dimension key, a null fact
-    key or a code-year pair with two values stops the job before any write.
+    key or a code-year pair with two values stops the job before any write.  The
+    tables are published together, by a manifest (see ``ingested_table``).
     Returns one row per table with the rows read and written.
     """
     tables = {}
@@ -119,21 +124,45 @@ def ingest_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     return _write_checked(spark, tables, out_dir)
 
 
+DELIVERY_SCHEMA = StructType([
+    *INGEST_SCHEMA.fields,
+    StructField("null_fields", LongType()),
+    StructField("text_characters", LongType()),
+])
+
+
 def ingest_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Like ``ingest_tables``, from CSV files or folders ``<csv_dir>/<table>.csv``.
 
-    Each has a header that names the declared columns in their order.  Empty fields
-    are null, and the code ``NA`` is text.  Another header or a value of another type
-    stops the job; files are split among tasks, so fields hold no line breaks.
+    Unquoted empty fields are null, quoted ones are empty text, and the code ``NA``
+    is text.  The files are read once, in full, before any table is written, so a
+    malformed line anywhere or a value that does not fit its type stops the job in time
+    (see ``read_delivery``).  The report also tells how many fields of each written
+    table are null and how many characters its texts have.
     """
-    tables = {}
-    for name, schema in schemas.TABLES.items():
-        path = f"{csv_dir.rstrip('/')}/{name}.csv"
-        found = spark.read.options(header="true", quote='"', escape='"').csv(path).columns
-        if found != schema.names:
-            raise ValueError(f"{path}: columns are {found}, declared {schema.names}")
-        tables[name] = read_csv(spark, path, schema, multi_line=False)
-    return _write_checked(spark, tables, out_dir)
+    tables = {name: read_delivery(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema).checkpoint()
+              for name, schema in schemas.TABLES.items()}
+    report = []
+    for row in _write_checked(spark, tables, out_dir).collect():
+        written = ingested_table(spark, out_dir, row["table_name"])
+        texts = [F.coalesce(F.char_length(field.name), F.lit(0)) for field in written.schema
+                 if isinstance(field.dataType, StringType)]
+        nulls = [F.col(name).isNull().cast("long") for name in written.columns]
+        held = written.agg(F.sum(reduce(add, nulls)), F.sum(reduce(add, texts).cast("long"))).first()
+        report.append((*row, held[0] or 0, held[1] or 0))
+    return spark.createDataFrame(report, DELIVERY_SCHEMA)
+
+
+MANIFEST = "_manifest.json"
+"""Lists the tables of an ingest.  It is written last and publishes all of them at once."""
+
+
+def ingested_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of a finished ingest; an ingest that stopped halfway has published none."""
+    root = out_dir.rstrip("/")
+    if not files.exists(spark, f"{root}/{MANIFEST}"):
+        raise FileNotFoundError(f"{root} holds no finished ingest")
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{root}/{name}")
 
 
 def _write_checked(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -149,6 +178,8 @@ def _write_checked(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
             files.write_new_parquet(df, target)
         written = spark.read.schema(df.schema).parquet(target).count()
         report.append((name, df.count(), written))
+    files.write_text(spark, f"{out_dir.rstrip('/')}/{MANIFEST}",
+                     json.dumps({name: {"rows_read": read, "rows_written": written} for name, read, written in report}))
     return spark.createDataFrame(report, INGEST_SCHEMA)
 
 

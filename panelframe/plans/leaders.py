@@ -10,16 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.functions.formatting import money, parse_money
 from panelframe.operators import series as S
 from panelframe.operators.dimensions import bounded_broadcast, panel_entities
+from panelframe.operators.ordering import rank_band
 from panelframe.operators.ranking import (AVERAGE, AVG_KEY, entity_averages,
-                                          leaderboard, top_by_average)
-from panelframe.sources.tables import Panel, load_panel
-from panelframe.schemas import TOTAL
+                                          leaderboard, ranks_of, top_by_average)
+from panelframe.plans.summaries import enriched
+from panelframe.sources.tables import Panel, load_panel, table_path
+from panelframe.schemas import CLAIMED_YEAR_LEADERS, TOTAL
 
 GROUP = ["continent_name"]
 
@@ -110,17 +112,51 @@ def reconcile(ranked: DataFrame, claims: DataFrame) -> DataFrame:
         F.col("_rank").alias("claimed_true_rank"))
     claimed = claims.join(found, ["continent_name", "claimed_code"], "left")
     both = claimed.join(leaders, "continent_name", "full")
-    status = (F.when(F.col("actual_code").isNull(), "unknown_group")
-              .when(F.col("claimed_code").isNull(), "missing_claim")
-              .when(F.col("claimed_code") != F.col("actual_code"), "wrong_entity")
-              .when(~F.col("claimed_value").eqNullSafe(F.col("actual_value")), "wrong_value")
-              .otherwise("match"))
-    return both.select("continent_name", "claimed_code", "claimed_value", "actual_code",
-                       "actual_value", "claimed_true_rank", "claimed_true_value",
-                       status.alias("status"))
+    return both.select("continent_name", *AUDIT_COLUMNS, claim_status().alias("status"))
+
+
+AUDIT_COLUMNS = ["claimed_code", "claimed_value", "actual_code", "actual_value",
+                 "claimed_true_rank", "claimed_true_value"]
+
+
+def claim_status() -> Column:
+    """The class of a claim that stands beside its group's actual leader."""
+    return (F.when(F.col("actual_code").isNull(), "unknown_group")
+            .when(F.col("claimed_code").isNull(), "missing_claim")
+            .when(F.col("claimed_code") != F.col("actual_code"), "wrong_entity")
+            .when(~F.col("claimed_value").eqNullSafe(F.col("actual_value")), "wrong_value")
+            .otherwise("match"))
 
 
 def reconcile_claimed_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each claimed continent leader, and each leader without a claim."""
     panel = load_panel(spark, data_dir)
     return reconcile(ranked_entities(panel), panel.claimed_leaders)
+
+
+def reconcile_years(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """Audit claimed leaders of single years against the values of those years.
+
+    ``rows`` has one row per year, country and continent with its value (nulls take no
+    part); ``claims`` states year, continent, country and a value as money text.  The
+    statuses are those of ``reconcile``; a claim whose value can not be read never
+    matches, and a claim made twice counts once.
+    """
+    period = ["year", "continent_name"]
+    rows = rows.select(*period, "country_code", F.col("gdp_per_capita").cast(TOTAL).alias("value")).filter("value IS NOT NULL")
+    claims = claims.select(*period, F.col("country_code").alias("claimed_code"),
+                           parse_money(F.col("gdp_per_capita")).alias("claimed_value")).distinct()
+    wanted = claims.select(*period, F.col("claimed_code").alias("country_code")).distinct()
+    standing = ranks_of(rows, wanted, period, "value").select(
+        *period, F.col("country_code").alias("claimed_code"), F.col("rank_num").alias("claimed_true_rank"),
+        F.col("value").alias("claimed_true_value"))
+    first = rank_band(rows, [F.col("value").desc(), F.col("country_code").asc()], 1, 1, partition_by=period).select(
+        *period, F.col("country_code").alias("actual_code"), F.col("value").alias("actual_value"))
+    audited = claims.join(standing, [*period, "claimed_code"], "left").join(first, period, "full")
+    return audited.select(*period, *AUDIT_COLUMNS, claim_status().alias("status"))
+
+
+def reconcile_year_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify each claimed leader of a continent in one year, and each such leader without a claim."""
+    claims = spark.read.schema(CLAIMED_YEAR_LEADERS).parquet(table_path(data_dir, "claimed_year_leaders"))
+    return reconcile_years(enriched(load_panel(spark, data_dir)), claims)

@@ -38,6 +38,14 @@ CLAIMED_LEADERS = StructType([
     StructField("avg_gdp_per_capita", StringType()),
 ])
 
+CLAIMED_YEAR_LEADERS = StructType([
+    StructField("year", IntegerType()),
+    StructField("continent_name", StringType()),
+    StructField("country_code", StringType()),
+    StructField("country_name", StringType()),
+    StructField("gdp_per_capita", StringType()),
+])
+
 TABLES = {
     "continents": CONTINENTS,
     "countries": COUNTRIES,

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-PANEL_TABLES = ["continents", "countries", "continent_map", "per_capita", "claimed_leaders", "dated_map"]
+PANEL_TABLES = ["continents", "countries", "continent_map", "per_capita", "claimed_leaders", "claimed_year_leaders", "dated_map"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

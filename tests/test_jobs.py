@@ -127,7 +127,42 @@ def test_csv_tables_are_ingested_like_parquet(spark, scratch):
     assert sorted(map(tuple, fact.collect())) == [("A", 2011, money("1.50")), ("B", 2012, None)]
 
 
+def test_delivered_text_is_kept_exactly_and_counted(spark, scratch):
+    countries = 'country_code,country_name\nNA,"Aa,\n ""Old"" "\nB,""\nC,\nD,É🙂\n'
+    out = f"{scratch}/tables"
+    report = jobs.ingest_csv_tables(spark, _csv_tables(f"{scratch}/csv", countries=countries), out)
+    found = {r.table_name: tuple(r)[1:] for r in report.collect()}
+    assert found["countries"] == (4, 4, 1, 5 + 11 + 2)
+    assert found["per_capita"] == (3, 2, 1, 2)
+    assert sorted(map(tuple, jobs.ingested_table(spark, out, "countries").collect()), key=repr) == sorted(
+        [("NA", 'Aa,\n "Old" '), ("B", ""), ("C", None), ("D", "É🙂")], key=repr)
+
+
+def test_a_load_that_stops_between_tables_publishes_none(spark, scratch, monkeypatch):
+    write, written = jobs.files.write_new_parquet, []
+
+    def stop_at_third(df, path, **options):
+        written.append(path)
+        if len(written) == 3:
+            raise OSError("made-up failure")
+        return write(df, path, **options)
+
+    monkeypatch.setattr(jobs.files, "write_new_parquet", stop_at_third)
+    with pytest.raises(OSError):
+        jobs.ingest_csv_tables(spark, _csv_tables(f"{scratch}/csv"), f"{scratch}/tables")
+    assert os.path.exists(written[0])
+    with pytest.raises(FileNotFoundError):
+        jobs.ingested_table(spark, f"{scratch}/tables", "continents")
+
+
 @pytest.mark.parametrize("fact", [
+    "country_code,year,gdp_per_capita\nA,2011,1.505\n",
+    "country_code,year,gdp_per_capita\nA,2011,\"1,000.50\"\n",
+    "country_code,year,gdp_per_capita\nA,2011,1.50,\n",
+    "country_code,year,gdp_per_capita\n\"A\"x,2011,1.50\n",
+    "country_code,year,gdp_per_capita\n,2011,1.50\n",
+    "country_code,year,gdp_per_capita\nA,2011,-1.50\nA,2011,-2.50\n",
+    "country_code,year,gdp_per_capita\nA,2011,1.50\nA,2011,\n",
     "country_code,gdp_per_capita,year\nA,1.50,2011\n",
     "country_code,year,gdp_per_capita\nA,soon,1.50\n",
     "country_code,year,gdp_per_capita\nA,2011,1.50\nA,2011,2.50\n",
