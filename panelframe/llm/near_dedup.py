@@ -195,9 +195,9 @@ def _commonness(sets: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(counter), pa.array(total[counter])], ["counter", "n"])
 
     counts = (sets.select("shingles").mapInArrow(count, "counter long, n long")
-              .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())  # at most COUNTERS rows
+              .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())  # at most COUNTERS rows
     common = np.zeros(COUNTERS, np.uint8)
-    common[counts["counter"]] = np.minimum(255, 4 * np.log2(counts["n"] + 1))
+    common[counts["counter"].to_numpy()] = np.minimum(255, 4 * np.log2(counts["n"].to_numpy() + 1))
     return common
 
 

@@ -127,7 +127,7 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
                 used[m.length] += m.gaps * m.each
         moved = any(m.each for m in matches)
         waiting = {length: count for length, count in waiting.items() if count}
-        sequences = _fill(sequences, spark.createDataFrame(table, _MATCHES), tokens)
+        sequences = _fill(sequences, spark.createDataFrame(table, _MATCHES), tokens, ranks=-(-opened // tokens))
     if sequences is None:
         return pieces.select("*", F.lit(0).cast("bigint").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     runs = sequences.select("sequence_id", F.explode("runs").alias("run")).select("sequence_id", "run.*")
@@ -141,13 +141,19 @@ _MATCHES = ("m_free long, first_gap long, last_gap long, length long, first_piec
             "rest long, first_rest long")
 
 
-def _fill(sequences: DataFrame, matches: DataFrame, tokens: int) -> DataFrame:
+def _fill(sequences: DataFrame, matches: DataFrame, tokens: int, ranks: int) -> DataFrame:
     """One round: every sequence notes the run of pieces that it takes, and its
-    gap gets the size and the rank that it has in the next round."""
-    fits = (F.col("free") == F.col("m_free")) & F.col("gap_rank").between(F.col("first_gap"), F.col("last_gap"))
+    gap gets the size and the rank that it has in the next round.
+
+    Gaps may all have one size, so a gap looks for its match by its rank too: among
+    those that reach into the same stretch of ``ranks``."""
+    stretch = F.explode(F.sequence(F.floor(F.col("first_gap") / ranks), F.floor(F.col("last_gap") / ranks)))
+    matches = matches.withColumn("stretch", stretch)
+    fits = ((F.col("free") == F.col("m_free")) & (F.floor(F.col("gap_rank") / ranks) == F.col("stretch"))
+            & F.col("gap_rank").between(F.col("first_gap"), F.col("last_gap")))
     run = F.struct("length", (F.col("first_piece") + (F.col("gap_rank") - F.col("first_gap")) * F.col("each")).alias("rank"),
                    "each", (F.lit(tokens) - F.col("free")).alias("at"))
-    # The matches are at most twice as many as a sequence has tokens.
+    # The matches are at most twice as many as a sequence has tokens, and all stretches at most as many more.
     return sequences.join(F.broadcast(matches), fits, "left").select(
         "sequence_id", F.coalesce("rest", "free").alias("free"),
         (F.col("first_rest") + F.col("gap_rank") - F.col("first_gap")).alias("gap_rank"),

@@ -157,10 +157,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 3) -> DataFra
     return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def labelled_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with their toxicity labels, without the fifth held out for tests."""
-    labels = read_corpus(spark, data_dir, "labels", "doc_id", "toxic").filter(fold("doc_id", 5) != 0)
-    return docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
+def labelled_texts(spark: SparkSession, docs: DataFrame, data_dir: str, seed: int = 3) -> DataFrame:
+    """About ``TRAINING_ROWS`` of ``docs``, or all if fewer, with their toxicity labels.
+    The fifth held out for tests is not among them.
+
+    The labels are drawn first and sent to the documents, so texts stay where they are."""
+    labels = (read_corpus(spark, data_dir, "labels", "doc_id", "toxic")
+              .filter((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()).dropDuplicates(["doc_id"]))
+    drawn = labels.filter(share("doc_id", seed=seed) < TRAINING_ROWS / max(labels.count(), 1))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").checkpoint()
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

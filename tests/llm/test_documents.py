@@ -131,11 +131,13 @@ def test_remembered_words_give_the_tokenizers_own_ids():
     path = packing.default_tokenizer()
     assert os.path.exists(path)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     cache = WordCache.of(open(path, encoding="utf-8").read())
-    for text in ("It's DON'T ''s 12 ab,cd.", "ΑΣ ΟΔΟΣ. İé é", "a\x1cb\x85c　d <|endoftext|>", "日本語 🙂🙂", ""):
+    texts = ["It's DON'T ''s 12 ab,cd.", "ΑΣ ΟΔΟΣ. İé é", "a\x1cb\x85c　d <|endoftext|>", "日本語 🙂🙂", "",
+             "a <|endoftext|> b<|STARTOFTEXT|>", "<|ENDOFTEXT|>\u0cdc", "x" * 1000]
+    texts += [f"a{chr(i)} B{chr(i)}é" for i in range(0x30000) if not 0xD800 <= i < 0xE000]
+    for text in texts:
         want = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        assert cache.encode(text) == want
+        assert cache.encode(text) == want, repr(text)
 
 
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark, odd, empty):
