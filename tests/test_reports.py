@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from panelframe.plans import growth, leaders, quality, summaries
+from panelframe.plans import dynamics, growth, leaders, quality, summaries
 
 from tests.panels import write_panel
 
@@ -151,3 +151,14 @@ def test_interpolation_follows_the_line_and_rounds_half_away_from_zero(spark, sc
         (2005, Decimal("1.00"), 2004, 2006),    # (2 - 0.01) / 2 = 0.995
         (2007, None, 2006, 2008),
         (2009, None, 2008, 2010)]
+
+
+def test_variation_is_unknown_where_values_sum_to_nothing(spark, scratch):
+    # As doubles, these values sum to nearly but not exactly 0.
+    folder = write_panel(
+        spark, scratch, countries=[("A", "Aa"), ("B", "Bb"), ("C", "Cc")],
+        continent_map=[("A", "AR"), ("B", "AR"), ("C", "AR")],
+        per_capita=[("A", 2001, "0.10"), ("B", 2001, "0.20"), ("C", 2001, "-0.30"), ("A", 2002, 1), ("B", 2002, 3), ("C", 2002, None),
+                    ("A", 2003, 2), ("A", 2003, 2), ("B", 2003, 2)])
+    got = {r.year: (r.n_values, r.variation, r.falls) for r in dynamics.continent_convergence(spark, folder).collect()}
+    assert got == {2001: (3, None, True), 2002: (2, 0.5, True), 2003: (2, 0.0, True)}
