@@ -117,7 +117,7 @@ def inequality_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("theil_within", F.col("theil_total") - F.col("theil_between")))
 
 
-def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated map with one whole row per code and start year: that of the lowest
     continent, then of the lowest source, null last."""
     dated = spark.read.parquet(table_path(data_dir, "dated_map")).filter("country_code is not null")
@@ -129,7 +129,7 @@ def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_dated_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dated map without null codes and repeated starts to a new folder."""
     target = new_work_dir(spark, "clean-dated-map")
-    clean = _memberships(spark, data_dir)
+    clean = memberships(spark, data_dir)
     clean.write.parquet(target)
     return spark.read.schema(clean.schema).parquet(target)
 
@@ -138,7 +138,7 @@ def dated_continent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per continent and year, totals by the continent that each country belonged to in
     that year.  A country's memberships are one short array, so rows meet it once."""
     panel = load_panel(spark, data_dir)
-    history = (_memberships(spark, data_dir).groupBy("country_code")
+    history = (memberships(spark, data_dir).groupBy("country_code")
                .agg(F.collect_list(F.struct("valid_from", "continent_code")).alias("history")))
     current = F.array_max(F.filter("history", lambda m: m["valid_from"] <= F.col("year")))["continent_code"]
     rows = (S.distinct_rows(panel.per_capita).join(panel.countries.select("country_code"), "country_code", "left_semi")
