@@ -21,8 +21,8 @@ from panelframe.llm.common import WORD, read_corpus, share
 from panelframe.operators.ordering import number_rows
 
 MAX_REPEATS = 3
-KNAPSACK_BUDGET = 1 << 14
-"""Words that the knapsack search closes exactly; lengths above it are placed before."""
+NEAR_ENOUGH = 1e-5
+"""A gap of this share of a source's budget ends the search for a closer sum."""
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float,
@@ -46,11 +46,12 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int | str = 0) -> list[int]:
-    """How many documents of each length to take so that their lengths add up
-    to ``budget``, or as near below it as the knapsack search finds.
+    """How many documents of each length to take so that their lengths add up to ``budget``,
+    or to the highest sum below it that some choice reaches (within ``NEAR_ENOUGH`` of it).
 
-    Each length's share is rounded up with its remainder as the chance, so that
-    rare lengths are as likely to be taken as common ones."""
+    Each length's share is rounded up with its remainder as the chance, so that rare lengths
+    are as likely to be taken as common ones.  A few documents' worth of the budget is then
+    left to the knapsack search; only while that misses the budget is more of the draw undone."""
     total = sum(length * count for length, count in zip(lengths, counts))
     if not 0 < budget < total:
         return [count if budget > 0 else 0 for count in counts]
@@ -65,30 +66,41 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed:
     left = budget - sum(length * n for length, n in zip(lengths, taken))
     order = [i for i in by_length if lengths[i]]
     rng.shuffle(order)
-    for i in order:
-        if left < 0 and taken[i]:
-            taken[i] -= 1
-            left += lengths[i]
-    for i in order:
-        if left > KNAPSACK_BUDGET:
-            more = min(counts[i] - taken[i], -(-(left - KNAPSACK_BUDGET) // lengths[i]), left // lengths[i])
-            taken[i] += more
-            left -= more * lengths[i]
+    window = 1 + 4 * total // sum(counts)
+    while True:
+        for i in order:
+            back = min(taken[i], max(0, -(-(min(window, budget) - left) // lengths[i])))
+            taken[i] -= back
+            left += back * lengths[i]
+        for i in order:
+            if left > 2 * window:
+                more = min(counts[i] - taken[i], (left - window) // lengths[i])
+                taken[i] += more
+                left -= more * lengths[i]
+        chosen = _closest_sum([(i, lengths[i], counts[i] - taken[i]) for i in order], left)
+        gap = left - sum(lengths[i] * n for i, n in chosen.items())
+        if gap <= NEAR_ENOUGH * budget or left == budget:
+            return [n + chosen.get(i, 0) for i, n in enumerate(taken)]
+        window *= 4
+
+
+def _closest_sum(spare: Sequence[tuple[int, int, int]], left: int) -> dict[int, int]:
+    """How many to take of each (key, length, count) for the highest sum up to ``left``."""
     # Bit s of ``reached`` tells whether spare documents add up to s words.
     reached, mask, steps = 1, (1 << (left + 1)) - 1, []
-    for i in order:
-        spare, bundle = min(counts[i] - taken[i], left // lengths[i]), 1
-        while spare and not reached >> left & 1:
-            n = min(bundle, spare)
-            steps.append((i, n, reached))
-            reached |= reached << (n * lengths[i]) & mask
-            spare, bundle = spare - n, 2 * bundle
-    best = reached.bit_length() - 1
-    for i, n, before in reversed(steps):
+    for i, length, count in spare:
+        count, bundle = min(count, left // length), 1
+        while count and not reached >> left & 1:
+            n = min(bundle, count)
+            steps.append((i, n, length, reached))
+            reached |= reached << (n * length) & mask
+            count, bundle = count - n, 2 * bundle
+    best, chosen = reached.bit_length() - 1, {}
+    for i, n, length, before in reversed(steps):
         if not before >> best & 1:
-            taken[i] += n
-            best -= n * lengths[i]
-    return taken
+            chosen[i] = chosen.get(i, 0) + n
+            best -= n * length
+    return chosen
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], seed: int = 11) -> DataFrame:
@@ -99,6 +111,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], seed: int = 11) -> Da
     share as many words as the documents have.  Returns ``doc_id``, ``size``
     (words), ``source_size``, ``target`` (the source's), ``copies`` (whole repeats
     of the document, up to ``MAX_REPEATS``) and ``taken`` (words, repeats counted).
+    Null texts have no words.  Every row counts, also one that repeats another; among
+    documents of one length, the seed and then ``doc_id`` decide which are taken.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     sized = docs.select("doc_id", "source", words.alias("size")).checkpoint()

@@ -77,10 +77,19 @@ def test_the_budget_is_met_exactly_where_lengths_allow():
             sums = {s + length * k for s in sums for k in range(count + 1)}
         taken = mixing.fit_budget(lengths, counts, budget)
         assert all(0 <= n <= count for n, count in zip(taken, counts))
-        got = sum(map(int.__mul__, lengths, taken))
-        assert got <= budget and budget - got <= max(lengths)
-        if budget in (0, total):
-            assert got == budget
+        assert sum(map(int.__mul__, lengths, taken)) == max(s for s in sums if s <= budget)
+
+
+def test_no_choice_of_rare_lengths_comes_closer():
+    for seed in range(30):
+        rng, sums = random.Random(seed), 1
+        lengths = sorted({int(rng.lognormvariate(5, 1.2)) + 1 for _ in range(60)} | {20_000})
+        budget = sum(lengths) * rng.randrange(20, 90) // 100
+        for length in lengths:
+            sums |= sums << length
+        best = (sums & (1 << (budget + 1)) - 1).bit_length() - 1
+        taken = mixing.fit_budget(lengths, [1] * len(lengths), budget, seed)
+        assert sum(map(int.__mul__, lengths, taken)) == best
 
 
 def test_rare_lengths_are_chosen_by_the_seed():
@@ -98,6 +107,15 @@ def test_mixing_takes_near_the_targets(odd, empty):
     assert mixing.mix_sources(empty, (1, 2)).count() == 0
 
 
+def test_a_mixture_holds_each_document_as_often_as_it_is_taken(spark):
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 5), "ab"[i % 10 == 0], i) for i in range(200)],
+                                 "doc_id long, text string, source string, copies long")  # "copies" clashes
+    times = {r.doc_id: r.copies for r in mixing.mix_sources(docs, (1, 2)).collect() if r.copies}
+    drawn = mixing.draw_mixture(docs, (1, 2)).collect()
+    assert {r.doc_id: r.copies for r in drawn} == {i: i for i in times} and len(drawn) == sum(times.values())
+    assert {times.get(i, 0) for i in range(0, 200, 10)} == {3}
+
+
 def test_sweep_gives_each_piece_the_smallest_gap_that_holds_it():
     matches = [m for m in packing.sweep({10: 1, 6: 1, 3: 1}, {6: 1, 3: 1, 9: 1}) if m.each]
     assert {(m.free, m.length) for m in matches} == {(10, 9), (6, 6), (3, 3)}
