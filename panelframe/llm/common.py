@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,12 @@ def drop_repeated_ids(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     same = docs[id_column].eqNullSafe(repeated["_repeated_id"])
     return (docs.join(repeated, same, "left_anti")
             .unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_column])))
+
+
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are over.
+
+    It does so when the driver's JVM collects the steps' plans as garbage, which a
+    job of many small steps may put off until the disks are full."""
+    gc.collect()  # Python's references keep plans alive in the JVM
+    spark.sparkContext._jvm.System.gc()

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm.common import read_corpus
+from panelframe.llm.common import read_corpus, release_finished
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6
@@ -148,6 +148,7 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                                F.col("low").alias("b"))
         edges = small.filter("a > b").distinct().checkpoint()
+        release_finished(links.sparkSession)
 
 
 def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
@@ -308,6 +309,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     # Dealt by both ids, as a third of all documents may have the same first one.
     members = buckets.join(apart, "a", "left_semi").select("a", "b").repartition("a", "b").distinct().checkpoint()
     of_members = sets.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    release_finished(docs.sparkSession)
     common = docs.sparkSession.sparkContext.broadcast(_commonness(of_members))
     # Both sides of the join are tables, so that Spark can split a group of very many members.
     centres = _centres(members, of_members, common).checkpoint()
