@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelframe.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from panelframe.llm.common import release_finished
 from panelframe.session import new_work_dir
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -56,4 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, sf_dir).write.parquet(f"{root}/stage-{number}")
         docs = spark.read.parquet(f"{root}/stage-{number}")
+        release_finished(spark)
     return docs
