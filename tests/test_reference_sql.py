@@ -9,12 +9,13 @@ import pytest
 from panelframe.plans import (cleanup, crossings, dynamics, growth, jobs, leaders, levels, memberships,
                               quality, reference_sql, reference_sql_names, summaries)
 from panelframe.streaming import jobs as streaming
+from panelframe.streaming import nowcast
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
 REPORTS = {}
-for module in (cleanup, crossings, dynamics, growth, jobs, leaders, levels, memberships, quality, summaries, streaming):
+for module in (cleanup, crossings, dynamics, growth, jobs, leaders, levels, memberships, quality, summaries, streaming, nowcast):
     for name in reference_sql_names():
         if hasattr(module, name):
             REPORTS[name] = getattr(module, name)
