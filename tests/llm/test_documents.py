@@ -202,6 +202,15 @@ def test_repeated_passages_go_as_a_search_of_all_stretches_says(spark, odd, empt
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_texts_hashed_together_have_the_anchors_of_each_alone():
+    texts = [" ".join(words(i, 20 + 40 * (i % 3))).encode() for i in range(6)] + [b"z" * 50, b"z" * 300]
+    together, alone = repeated_text.Anchors(*texts), [repeated_text.Anchors(text) for text in texts]
+    assert together.counts.tolist() == [len(a.keys) for a in alone]
+    for name in ("keys", "tails", "grams"):
+        assert getattr(together, name).tolist() == [x for a in alone for x in getattr(a, name).tolist()]
+    assert [list(b) for b in repeated_text._blocks([60, 49, 29_950, 0, 40_000, 50])] == [[0], [2], [4], [5]]
+
+
 def test_text_stays_when_the_keys_of_its_anchors_clash(spark):
     # Made-up letters: both texts have one anchor, the same 24 letters in the middle, and
     # the hashes of their different surroundings begin with the same 35 bits.
