@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from panelframe import schemas
 from panelframe.operators.cleaning import keep_lowest
 from panelframe.operators.dimensions import entity_dimension
+from panelframe.operators.series import entity_series, explode_series
 from panelframe.schemas import TOTAL
 from panelframe.session import new_work_dir
-from panelframe.sources.files import is_folder
+from panelframe.sources.files import exists, is_folder
 from panelframe.sources.tables import read_table, table_path
 from panelframe.streaming import versions
 
@@ -46,26 +47,48 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def unseen(batch: DataFrame, written: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose code-year pair ``written`` lacks; null equals null.
+
+    Only the years of the batch are read from ``written``.
+    """
+    years = [row["year"] for row in batch.select("year").distinct().collect()]
+    known = (written.filter(F.col("year").isin(years) | F.col("year").isNull())
+             .select(F.col("country_code").alias("_code"), F.col("year").alias("_year")))
+    same = F.col("country_code").eqNullSafe(F.col("_code")) & F.col("year").eqNullSafe(F.col("_year"))
+    return batch.join(known, same, "left_anti")
+
+
 def ingest_fact(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every new code-year pair of the arriving fact files to the fact table.
 
     A pair already written, in this run or an earlier one, is a repeat and is
-    dropped: the set of seen pairs is streaming state saved with the progress
-    in ``checkpoint_dir``.  Late rows of any year are accepted (there is no
-    watermark).  The file sink commits each batch exactly once, partitioned by
-    year.  Runs until the files present at start are consumed and returns the
-    fact table.
+    dropped: each batch is compared with the table itself, so no list of seen
+    pairs has to fit in memory.  Late rows of any year are accepted.  A batch
+    that stopped halfway runs again from the progress in ``checkpoint_dir`` and
+    adds only what is missing.  The table is partitioned by year.  Runs until the
+    files present at start are consumed and returns the fact table.
     """
-    fact = read_arrivals(spark, source_dir, schemas.PER_CAPITA, glob, max_files_per_trigger)
-    query = (fact.dropDuplicates(["country_code", "year"])
-             .writeStream.format("parquet").outputMode("append")
-             .partitionBy("year")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["country_code", "year"])
+        if exists(spark, table_dir):
+            new = unseen(new, spark.read.schema(schemas.PER_CAPITA).parquet(table_dir))
+        new.write.mode("append").partitionBy("year").parquet(table_dir)
+
+    query = (read_arrivals(spark, source_dir, schemas.PER_CAPITA, glob, max_files_per_trigger)
+             .writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
-             .start(table_dir))
+             .start())
     _run(query)
-    return spark.read.schema(schemas.PER_CAPITA).parquet(table_dir)
+    if not exists(spark, table_dir):
+        return spark.createDataFrame([], schemas.PER_CAPITA)
+    return spark.read.schema(schemas.PER_CAPITA).parquet(table_dir).select(*schemas.PER_CAPITA.names)
+
+
+COUNTED = "country_code string, year int, gdp_per_capita decimal(18,2), continent_name string"
+TOTALS = "continent_name string, year int, reported bigint, total decimal(38,2)"
 
 
 def continent_year_totals(spark: SparkSession, source_dir: str, entities: DataFrame,
@@ -73,34 +96,39 @@ def continent_year_totals(spark: SparkSession, source_dir: str, entities: DataFr
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-continent, per-year counts and exact totals of the arriving fact.
 
-    Repeats of a code-year pair are dropped across batches and restarts
-    (streaming state), the pairs are joined to the fixed ``entities`` lookup,
-    and the running aggregation state lives in ``checkpoint_dir``.  After each
-    batch the complete totals become a new version of the table in
-    ``table_dir``.  Returns the latest version.
+    ``entities`` is a fixed lookup.  Each batch adds the pairs that no earlier one
+    had to a log beside the totals, and their sums to the totals before it, which
+    become a new version of the table in ``table_dir``.  Repeats are found by
+    comparing with the log, so no list of seen pairs has to fit in memory.
+    Progress is saved in ``checkpoint_dir``.  Returns the latest version.
     """
-    fact = read_arrivals(spark, source_dir, schemas.PER_CAPITA, glob, max_files_per_trigger)
-    totals = (fact.dropDuplicates(["country_code", "year"])
-              .join(entities.select("country_code", "continent_name"), "country_code")
-              .groupBy("continent_name", "year")
-              .agg(F.count("gdp_per_capita").alias("reported"),
-                   F.sum("gdp_per_capita").cast(TOTAL).alias("total")))
+    log = f"{table_dir.rstrip('/')}/_counted"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versions.commit(batch, table_dir, batch_id)
+        known = entity_series(batch).join(entities.select("country_code", "continent_name"), "country_code")
+        new = explode_series(known).dropDuplicates(["country_code", "year"])
+        earlier = [versions.version_path(log, v) for v in versions.versions(spark, log) if v < batch_id]
+        if earlier:
+            new = unseen(new, spark.read.schema(COUNTED).parquet(*earlier))
+        versions.commit(new.select("country_code", "year", "gdp_per_capita", "continent_name"), log, batch_id)
+        totals = (spark.read.schema(COUNTED).parquet(versions.version_path(log, batch_id))
+                  .groupBy("continent_name", "year")
+                  .agg(F.count("gdp_per_capita").alias("reported"), F.sum("gdp_per_capita").cast(TOTAL).alias("total")))
+        previous = versions.latest_before(spark, table_dir, batch_id)
+        if previous is not None:
+            stored = spark.read.schema(TOTALS).parquet(versions.version_path(table_dir, previous))
+            totals = (stored.unionByName(totals).groupBy("continent_name", "year")
+                      .agg(F.sum("reported").alias("reported"), F.sum("total").cast(TOTAL).alias("total")))
+        versions.commit(totals, table_dir, batch_id)
 
-    query = (totals.writeStream.outputMode("complete")
-             .foreachBatch(publish)
+    query = (read_arrivals(spark, source_dir, schemas.PER_CAPITA, glob, max_files_per_trigger)
+             .writeStream.foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     _run(query)
-    latest = versions.read_latest(spark, table_dir)
-    if latest is None:
-        return spark.createDataFrame([], "continent_name string, year int, reported bigint, "
-                                         "total decimal(38,2)")
-    return latest.select("continent_name", "year", F.col("reported").cast("bigint"),
-                         F.col("total").cast(TOTAL))
+    latest = versions.read_latest(spark, table_dir, TOTALS)
+    return spark.createDataFrame([], TOTALS) if latest is None else latest
 
 
 def upsert_clean_map(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,

@@ -80,3 +80,19 @@ def test_streams_read_tables_stored_as_one_file_or_as_a_folder_of_parts(spark, s
         assert sorted((r.country_code, r.year) for r in got) == sorted(want)
         again = jobs.stream_per_capita_ingest(spark, folder, f"{folder}-out")
         assert again.count() == len(want)
+
+
+def test_repeats_are_found_in_the_tables_and_not_in_state_held_in_memory(spark, scratch):
+    entities = spark.createDataFrame([("A", "Arvelian Coast"), ("B", "Boreth Plains")],
+                                     "country_code string, continent_name string")
+    rows = [("A", 2001, Decimal("1.00")), ("A", None, Decimal("7.00")), ("B", 2001, None)]
+    for i in range(2):  # the second file repeats the first
+        _drop(spark, f"{scratch}/src", f"b{i}", rows, schemas.PER_CAPITA)
+    for attempt in ("first", "after the progress was lost"):
+        table = jobs.ingest_fact(spark, f"{scratch}/src", f"{scratch}/table", f"{scratch}/{attempt}", max_files_per_trigger=1)
+        assert sorted(map(tuple, table.collect()), key=repr) == sorted(rows, key=repr)
+    totals = jobs.continent_year_totals(spark, f"{scratch}/src", entities, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=1)
+    assert sorted(map(tuple, totals.collect()), key=repr) == sorted([
+        ("Arvelian Coast", 2001, 1, Decimal("1.00")), ("Arvelian Coast", None, 1, Decimal("7.00")),
+        ("Boreth Plains", 2001, 0, None)], key=repr)
+    assert not os.path.exists(f"{scratch}/first/state") and not os.path.exists(f"{scratch}/ck/state")
