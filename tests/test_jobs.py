@@ -8,7 +8,7 @@ import pytest
 
 from panelframe import schemas
 from panelframe.plans import jobs, quality
-from panelframe.sources.csv import read_csv, write_csv
+from panelframe.sources.csv import read_csv, read_delivery, write_csv
 
 from tests.panels import money, write_panel
 
@@ -79,6 +79,25 @@ def test_ingest_writes_fact_partitioned_without_repeats(spark, scratch):
     assert os.path.isdir(f"{scratch}/out/per_capita/year=2001")
 
 
+def test_the_fact_is_shuffled_by_code_alone_when_ingested(spark, scratch, monkeypatch):
+    plans, write = {}, jobs.files.write_new_parquet
+
+    def planned(df, path, **options):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, **options)
+
+    monkeypatch.setattr(jobs.files, "write_new_parquet", planned)
+    d = write_panel(spark, f"{scratch}/in", countries=[("A", "Aa")], continent_map=[], per_capita=[("A", 2001, 1)])
+    jobs.ingest_tables(spark, d, f"{scratch}/out")
+    assert plans["per_capita"].count("Exchange") == 1
+
+
+def test_csv_is_read_back_from_compressed_files(spark, scratch):
+    rows = [("A", 'Aa, "old"\n'), ("B", None), ("C", "")]
+    path = write_csv(spark.createDataFrame(rows, schemas.COUNTRIES), f"{scratch}/countries.csv", compression="gzip")
+    assert sorted(map(tuple, read_delivery(spark, path, schemas.COUNTRIES).collect())) == rows
+
+
 def test_run_reports_resumes_without_redoing_finished_reports(spark, scratch):
     d = write_panel(spark, f"{scratch}/in",
                     countries=[("A", "Aland"), ("B", "Bb")],
