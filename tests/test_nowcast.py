@@ -32,3 +32,10 @@ def test_any_order_of_arrival_gives_the_same_leaders(spark, scratch, order):
         result = nowcast.nowcast_leaders(spark, f"{scratch}/in", entities, f"{scratch}/out", max_files_per_trigger=1)
     got = {(r.year, r.continent_name): (r.country_code, r.gdp_per_capita, r.estimated) for r in result.collect()}
     assert got == LEADERS
+
+
+def test_the_log_holds_each_report_once(spark, scratch):
+    entities = spark.createDataFrame(ENTITIES, "country_code string, country_name string, continent_name string")
+    _drop(spark, f"{scratch}/in", "b0", [("A", 2001, Decimal(9)), ("A", 2001, Decimal(9)), ("D", 2002, None)], schemas.PER_CAPITA)
+    nowcast.nowcast_leaders(spark, f"{scratch}/in", entities, f"{scratch}/out")
+    assert spark.read.parquet(nowcast.versions.version_path(f"{scratch}/out/log", 0)).count() == 2
