@@ -24,8 +24,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Streaming deduplication keeps one state entry per (code, year); on
-        # disk-backed RocksDB that state can outgrow executor memory.
+        # State of streaming queries that callers add can outgrow executor memory
+        # on disk-backed RocksDB; the library's own streams keep none.
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
