@@ -24,6 +24,16 @@ VALUE = "gdp_per_capita"
 SERIES = "series"
 
 
+def gather_entities(fact: DataFrame, *spread: str) -> DataFrame:
+    """The fact with each entity's rows in one task, for grouping by entity and any further columns.
+
+    Rows are passed on as they are read.  Pairs of code and year seldom repeat, so grouping
+    them before the shuffle would hold, and spill, nearly every row of a task and save little.
+    Columns in ``spread`` deal an entity's rows to several tasks.
+    """
+    return fact.repartition(CODE, *spread)
+
+
 def distinct_rows(fact: DataFrame) -> DataFrame:
     """The fact with whole-row repeats counted once."""
     return fact.distinct()

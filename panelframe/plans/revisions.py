@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe import schemas
+from panelframe.operators.series import gather_entities
 from panelframe.schemas import TOTAL
 from panelframe.sources import files
 from panelframe.streaming.versions import version_path, versions
@@ -26,17 +27,17 @@ def delivery_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The keys whose row differs between two deliveries: ``change`` (``added``, ``restated``
     or ``withdrawn``), ``old_value`` and ``new_value``.
 
-    Repeated rows count once, and null equals null.  Both deliveries go through one grouped
-    aggregate, which collapses repeats before the shuffle.
+    Repeated rows count once, and null equals null.  Both deliveries go through one shuffle,
+    by code, and one grouped aggregate.  It compares structs, so that a missing row and a row
+    without a value differ; Spark then sorts the rows, which takes less memory than hashing them.
     """
     sides = (before.select(*KEY, "gdp_per_capita", F.lit(False).alias("new"))
              .unionByName(after.select(*KEY, "gdp_per_capita", F.lit(True).alias("new"))))
-    value = lambda side: F.max(F.when(side, F.col("gdp_per_capita")))
-    keys = sides.groupBy(*KEY).agg(F.bool_or(~F.col("new")).alias("was"), F.bool_or("new").alias("is"),
-                                   value(~F.col("new")).alias("old_value"), value(F.col("new")).alias("new_value"))
-    change = F.when(~F.col("was"), "added").when(~F.col("is"), "withdrawn").otherwise("restated")
-    return (keys.filter(~(F.col("was") & F.col("is") & F.col("old_value").eqNullSafe(F.col("new_value"))))
-            .select(*KEY, change.alias("change"), "old_value", "new_value"))
+    row = lambda side: F.max(F.when(side, F.struct(F.col("gdp_per_capita").alias("value"))))
+    keys = gather_entities(sides).groupBy(*KEY).agg(row(~F.col("new")).alias("was"), row(F.col("new")).alias("is"))
+    change = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "withdrawn").otherwise("restated")
+    return (keys.filter(~F.col("was").eqNullSafe(F.col("is")))
+            .select(*KEY, change.alias("change"), F.col("was.value").alias("old_value"), F.col("is.value").alias("new_value")))
 
 
 def revised_totals(stored: DataFrame, changes: DataFrame, entities: DataFrame) -> DataFrame:

@@ -50,3 +50,9 @@ def test_the_latest_value_grows_by_the_median(spark):
 def test_without_growth_the_latest_value_stays(spark):
     row = estimates.estimate_values(fact(spark, ("A", 2003, 8)), 2012).first()
     assert (row.carried, row.estimate) == (8.0, 8.0)
+
+
+def test_deliveries_are_compared_without_grouping_before_the_shuffle(spark):
+    rows = fact(spark, ("A", 2001, 1))
+    plan = revisions.delivery_changes(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
