@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from panelframe.operators.series import gather_entities
+
 CODE, YEAR, VALUE = "country_code", "year", "gdp_per_capita"
 YEAR_RANGE = (1900, 2100)
 
@@ -38,20 +40,24 @@ def classify_rows(fact: DataFrame) -> DataFrame:
     Reasons: ``null_code``, ``null_year``, ``year_out_of_range``,
     ``negative_value`` and ``conflicting_value`` (the code-year pair also
     occurs with another value; every row of such a pair is bad).  Rows are
-    collapsed to distinct rows first, so the conflict test compares at most a
-    few values per pair.
+    counted as distinct rows in the order of their pair's values, so one shuffle
+    and one sort serve the copies and the conflict test.
     """
-    distinct = fact.groupBy(CODE, YEAR, VALUE).agg(F.count(F.lit(1)).alias("copies"))
     # Rows without a key conflict with nothing; their values spread them over tasks.
     no_key = F.when(F.col(CODE).isNull() | F.col(YEAR).isNull(), F.hash(VALUE))
-    pair = W.partitionBy(CODE, YEAR, no_key)
+    by_value = W.partitionBy(CODE, YEAR, "_no_key").orderBy(VALUE)
+    pair = by_value.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    copies = F.count(F.lit(1)).over(by_value.rangeBetween(W.currentRow, W.currentRow))
+    rows = gather_entities(fact.withColumn("_no_key", no_key), "_no_key").select(
+        CODE, YEAR, VALUE, copies.alias("copies"), F.count(F.lit(1)).over(pair).alias("_rows"),
+        (F.row_number().over(by_value) == F.rank().over(by_value)).alias("_first"))
     lo, hi = YEAR_RANGE
     reason = (F.when(F.col(CODE).isNull(), "null_code")
               .when(F.col(YEAR).isNull(), "null_year")
               .when(~F.col(YEAR).between(lo, hi), "year_out_of_range")
               .when(F.col(VALUE) < 0, "negative_value")
-              .when(F.count(F.lit(1)).over(pair) > 1, "conflicting_value"))
-    return distinct.withColumn("reason", reason)
+              .when(F.col("_rows") > F.col("copies"), "conflicting_value"))
+    return rows.filter("_first").select(CODE, YEAR, VALUE, "copies", reason.alias("reason"))
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
