@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelframe import schemas
 from panelframe.operators.cleaning import duplicate_keys, keep_lowest
-from panelframe.operators.series import entity_series, explode_series
+from panelframe.operators.series import gather_entities
 from panelframe.plans import crossings, growth, leaders, summaries
 from panelframe.session import new_work_dir
 from panelframe.sources import files
@@ -99,11 +99,18 @@ def _require_unique_keys(df: DataFrame, key: str, table: str) -> None:
                          f"{dupes[0][key]!r} occurs {dupes[0]['n']} times")
 
 
+def _fact_pairs(fact: DataFrame) -> DataFrame:
+    """One row per year and code: its value, and whether its rows ``differ``.  Rows come
+    sorted by year, as a table partitioned by year is written, so they need no further sort."""
+    value = F.struct("gdp_per_capita")  # so that null is a value like any other
+    pairs = gather_entities(fact).groupBy("year", "country_code").agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    return pairs.select("country_code", "year", "high.gdp_per_capita", (F.col("low") != F.col("high")).alias("differ"))
+
+
 def _require_consistent_fact(fact: DataFrame) -> None:
     bad = fact.filter("country_code IS NULL OR year IS NULL").limit(1).collect()
     if not bad:
-        years = F.transform("series", lambda point: point["year"])
-        bad = entity_series(fact).filter(F.size(F.array_distinct(years)) < F.size(years)).limit(1).collect()
+        bad = _fact_pairs(fact).filter("differ").limit(1).collect()
     if bad:
         raise ValueError(f"per_capita has a null key or a code-year pair with two values: {bad[0].asDict()}")
 
@@ -173,8 +180,7 @@ def _write_checked(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     for name, df in tables.items():
         target = f"{out_dir.rstrip('/')}/{name}"
         if name == "per_capita":
-            # No key is null here, and one row for each code moves less than its rows would.
-            distinct = explode_series(entity_series(df)).select(*df.columns)
+            distinct = _fact_pairs(df).select(*df.columns)
             files.write_new_parquet(distinct, target, partition_by=["year"])
         else:
             files.write_new_parquet(df, target)

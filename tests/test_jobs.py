@@ -92,6 +92,15 @@ def test_the_fact_is_shuffled_by_code_alone_when_ingested(spark, scratch, monkey
     assert plans["per_capita"].count("Exchange") == 1
 
 
+def test_ingested_facts_are_grouped_after_the_shuffle_in_the_order_they_are_written(spark):
+    fact = spark.createDataFrame([("A", 2001, money(1)), ("A", 2001, money(1)), ("B", 2001, money(0)), ("B", 2001, None)],
+                                 schemas.PER_CAPITA)
+    pairs = jobs._fact_pairs(fact)
+    assert {(r.country_code, r.differ) for r in pairs.collect()} == {("A", False), ("B", True)}
+    plan = pairs.sortWithinPartitions("year")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):] and plan.count("Sort [") == 1
+
+
 def test_csv_is_read_back_from_compressed_files(spark, scratch):
     rows = [("A", 'Aa, "old"\n'), ("B", None), ("C", "")]
     path = write_csv(spark.createDataFrame(rows, schemas.COUNTRIES), f"{scratch}/countries.csv", compression="gzip")
