@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from panelframe.functions.formatting import money, parse_money
 from panelframe.operators import series as S
 from panelframe.operators.dimensions import bounded_broadcast, panel_entities
-from panelframe.operators.ordering import rank_band
 from panelframe.operators.ranking import (AVERAGE, AVG_KEY, entity_averages,
                                           leaderboard, ranks_of, top_by_average)
 from panelframe.plans.summaries import enriched
-from panelframe.sources.tables import Panel, load_panel, table_path
+from panelframe.sources.tables import Panel, load_panel, stored, table_path
 from panelframe.schemas import CLAIMED_YEAR_LEADERS, TOTAL
 
 GROUP = ["continent_name"]
@@ -143,15 +142,20 @@ def reconcile_years(rows: DataFrame, claims: DataFrame) -> DataFrame:
     matches, and a claim made twice counts once.
     """
     period = ["year", "continent_name"]
-    rows = rows.select(*period, "country_code", F.col("gdp_per_capita").cast(TOTAL).alias("value")).filter("value IS NOT NULL")
+    valued = rows.select(*period, "country_code", "gdp_per_capita").filter("gdp_per_capita IS NOT NULL")
+    rows = stored(valued, "year-values").select(*period, "country_code", F.col("gdp_per_capita").cast(TOTAL).alias("value"))
     claims = claims.select(*period, F.col("country_code").alias("claimed_code"),
                            parse_money(F.col("gdp_per_capita")).alias("claimed_value")).distinct()
     wanted = claims.select(*period, F.col("claimed_code").alias("country_code")).distinct()
     standing = ranks_of(rows, wanted, period, "value").select(
         *period, F.col("country_code").alias("claimed_code"), F.col("rank_num").alias("claimed_true_rank"),
         F.col("value").alias("claimed_true_value"))
-    first = rank_band(rows, [F.col("value").desc(), F.col("country_code").asc()], 1, 1, partition_by=period).select(
-        *period, F.col("country_code").alias("actual_code"), F.col("value").alias("actual_value"))
+    # The highest value of each period is found first, so that only rows holding it are compared by code.
+    best = rows.groupBy(*period).agg(F.max("value").alias("best")).alias("best")
+    holds = [F.col(f"rows.{name}").eqNullSafe(F.col(f"best.{name}")) for name in period]
+    first = (rows.alias("rows").join(F.broadcast(best), [*holds, F.col("value") == F.col("best.best")])
+             .groupBy(*[F.col(f"rows.{name}") for name in period])
+             .agg(F.min("country_code").alias("actual_code"), F.max("value").alias("actual_value")))
     audited = claims.join(standing, [*period, "claimed_code"], "left").join(first, period, "full")
     return audited.select(*period, *AUDIT_COLUMNS, claim_status().alias("status"))
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelframe import schemas
+from panelframe.session import new_work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,6 +37,13 @@ def check_declared_types(spark: SparkSession, path: str, schema) -> None:
                 f"declared {field.dataType.simpleString()}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder under the work root and read from there, for results used several times."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Panel:
     """The raw panel tables as DataFrames; nothing is read until an action."""

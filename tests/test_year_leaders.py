@@ -39,3 +39,11 @@ def test_every_status(spark, monkeypatch, bounded):
         (2012, "X", None, None): ("A", None, None, "missing_claim"),
         (2012, "Y", None, None): ("F", None, None, "missing_claim"),
     }
+
+
+def test_the_rows_of_all_years_are_computed_once(spark):
+    rows = spark.range(3).selectExpr("2001 AS year", "'X' AS continent_name", "concat('C', id) AS country_code",
+                                     "cast(least(id, 1) AS decimal(18,2)) AS gdp_per_capita")
+    audited = leaders.reconcile_years(rows, spark.createDataFrame([], schemas.CLAIMED_YEAR_LEADERS))
+    assert "Range" not in audited._jdf.queryExecution().executedPlan().toString()
+    assert [(r.actual_code, r.actual_value, r.status) for r in audited.collect()] == [("C1", 1, "missing_claim")]
