@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from panelframe import schemas
 from panelframe.operators.cleaning import duplicate_keys, keep_lowest
+from panelframe.operators.ranking import top_by_average
 from panelframe.operators.series import gather_entities
 from panelframe.plans import crossings, growth, leaders, summaries
 from panelframe.session import new_work_dir
 from panelframe.sources import files
 from panelframe.sources.csv import read_csv, read_delivery, write_csv
 from panelframe.sources.tables import (Panel, check_declared_types, load_panel,
-                                       read_table, table_path)
+                                       read_table, stored, table_path)
 
 log = logging.getLogger(__name__)
 
@@ -217,6 +218,8 @@ RUN_SCHEMA = StructType([
 
 
 def _question_reports(panel: Panel) -> dict[str, Callable[[], DataFrame]]:
+    # Two reports rank the entities' averages, which are computed once, when the first one needs them.
+    ranked = cache(lambda: stored(leaders.ranked_entities(panel), "entity-averages"))
     return {
         "growth_rank_band_global": lambda: growth.rank_band_global_of(panel),
         "continent_share_2012": lambda: summaries.share_2012_of(panel),
@@ -224,9 +227,8 @@ def _question_reports(panel: Panel) -> dict[str, Callable[[], DataFrame]]:
         "name_match_cs": lambda: summaries.match_report_of(panel, case_sensitive=True),
         "null_cohort_history": lambda: summaries.null_cohort_history_of(panel),
         "first_crossing_range": lambda: crossings.first_crossing_range_of(panel),
-        "continent_leaders": lambda: leaders.report_of(leaders.leaders_of(panel, 1)),
-        "reconcile_claimed_leaders": lambda: leaders.reconcile(
-            leaders.ranked_entities(panel), panel.claimed_leaders),
+        "continent_leaders": lambda: leaders.report_of(top_by_average(ranked(), leaders.GROUP, 1)),
+        "reconcile_claimed_leaders": lambda: leaders.reconcile(ranked(), panel.claimed_leaders),
     }
 
 

@@ -199,3 +199,13 @@ def test_csv_ingest_stops_before_it_writes(spark, scratch, fact):
     with pytest.raises(Exception):
         jobs.ingest_csv_tables(spark, _csv_tables(f"{scratch}/csv", per_capita=fact), f"{scratch}/tables")
     assert not os.path.exists(f"{scratch}/tables")
+
+
+def test_reports_share_one_computation_of_averages(spark, scratch, monkeypatch):
+    calls, ranked = [], jobs.leaders.ranked_entities
+    monkeypatch.setattr(jobs.leaders, "ranked_entities", lambda panel: calls.append(1) or ranked(panel))
+    d = write_panel(spark, f"{scratch}/in", countries=[("A", "Aa")], continent_map=[("A", "AR")], per_capita=[("A", 2001, 1)])
+    reports = jobs._question_reports(jobs.load_panel(spark, d))
+    assert not calls
+    assert reports["continent_leaders"]().count() == reports["reconcile_claimed_leaders"]().count() == 1
+    assert len(calls) == 1
