@@ -12,6 +12,12 @@ WHITE_SPACE = " \n\t\v\f\r"
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+ROWS_PER_PARTITION = 2000
+"""Short rows, about, that are worth a partition of their own."""
+
+BROADCAST_ROWS = 10_000
+"""Short rows that are sent to every executor rather than shuffled."""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of ``<data_dir>/<name>.parquet``."""
@@ -36,6 +42,24 @@ def drop_repeated_ids(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             .unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_column])))
 
 
+def in_few_partitions(table: DataFrame, rows: int) -> DataFrame:
+    """A table of about ``rows`` short rows (ids and numbers) in no more partitions
+    than they are worth, but enough for all cores.
+
+    Each partition costs a task, and that task's files, in every step that reads the
+    table.  A job of many small steps would mostly write such files."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.coalesce(max(cores, -(-rows // ROWS_PER_PARTITION)))
+
+
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """The table of ``rows`` short rows, marked for broadcast if they are few.
+
+    Spark can not tell the size of what a long plan returns, and would shuffle both
+    sides of a join before it finds that one is small."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
+
 def release_finished(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of steps that are over.
 

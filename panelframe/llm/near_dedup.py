@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm.common import read_corpus, release_finished
+from panelframe.llm.common import broadcast_if_small, in_few_partitions, read_corpus, release_finished
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6
@@ -139,24 +139,28 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+            return broadcast_if_small(edges.select(F.col("a").alias("id"), F.col("b").alias("component")), state[0])
         before = state
+        edges = in_few_partitions(edges, state[0])
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = broadcast_if_small(lowest, 2 * state[0])
+        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = broadcast_if_small(large.groupBy("a").agg(F.min("b").alias("low")), state[0])
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                                F.col("low").alias("b"))
-        edges = small.filter("a > b").distinct().checkpoint()
+        edges = in_few_partitions(small.filter("a > b").distinct(), state[0]).checkpoint()
         release_finished(links.sparkSession)
 
 
 def _joined(found: DataFrame, more: DataFrame) -> DataFrame:
     """The components that ``more`` links leave of those already ``found``."""
     more = more.checkpoint()
-    if more.isEmpty():
+    count = more.count()
+    if not count:
         return found
-    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                      .unionByName(in_few_partitions(more, count)))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -165,9 +169,11 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFr
     Pairs are dealt into a square of cells by their two ids.  A set goes once to each
     cell that needs it, however many pairs it has there."""
     pairs = pairs.checkpoint()
-    side = max(1, math.ceil(math.sqrt(pairs.count() / PAIRS_PER_CELL)))
+    count = pairs.count()
+    release_finished(pairs.sparkSession)  # the joins that found the pairs
+    side = max(1, math.ceil(math.sqrt(count / PAIRS_PER_CELL)))
     cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
-    placed = pairs.select("a", "b", cell.alias("cell"))
+    placed = in_few_partitions(pairs, count).select("a", "b", cell.alias("cell"))
     needed = (placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
               .join(sets, "doc_id").select("doc_id", "shingles", F.col("cell").alias("set_cell")))
 
@@ -281,13 +287,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
     """
     signed = signatures(docs, words).checkpoint()
+    rows = signed.count()
+
+    def stored(table: DataFrame) -> DataFrame:
+        return in_few_partitions(table, rows).checkpoint()
+
     # Equal sets are one class, whose smallest id stands for all.
-    classes = signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")).checkpoint()
+    classes = stored(signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id")))
     firsts = (signed.join(classes, "digest").filter("doc_id = class_id").select("doc_id", "bands", "sketch")
               .dropDuplicates(["doc_id"]))
     members = firsts.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band"))
     pivots = members.groupBy("band").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    buckets = members.join(pivots, "band").checkpoint()
+    buckets = stored(members.join(pivots, "band"))
     sketch = firsts.select("doc_id", "sketch")
 
     def alike(pairs: DataFrame) -> DataFrame:
@@ -295,7 +306,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
                 .join(sketch.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
                 .filter(_different_bits("sketch_a", "sketch_b") <= MAX_DIFFERENT_BITS).select("a", "b"))
 
-    stars = alike(buckets.filter("a < b").select("a", "b").distinct()).checkpoint()
+    stars = stored(alike(buckets.filter("a < b").select("a", "b").distinct()))
     paired = buckets.select(F.col("b").alias("doc_id")).distinct()
     sets = _full_sets(docs.join(paired, "doc_id", "left_semi"), words).checkpoint()
 
@@ -307,18 +318,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     buckets = buckets.filter("n > 2")
     apart = _between(buckets, found).select("a").distinct()
     # Dealt by both ids, as a third of all documents may have the same first one.
-    members = buckets.join(apart, "a", "left_semi").select("a", "b").repartition("a", "b").distinct().checkpoint()
+    members = stored(buckets.join(apart, "a", "left_semi").select("a", "b").repartition("a", "b").distinct())
     of_members = sets.join(members.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
     release_finished(docs.sparkSession)
     common = docs.sparkSession.sparkContext.broadcast(_commonness(of_members))
     # Both sides of the join are tables, so that Spark can split a group of very many members.
-    centres = _centres(members, of_members, common).checkpoint()
-    central = members.join(centres, "a").filter("b <> centre").checkpoint()
+    centres = stored(_centres(members, of_members, common))
+    central = stored(members.join(centres, "a").filter("b <> centre"))
     tries = alike(_between(_ordered(central, "b", "centre"), found)).unionByName(_between(stars, found)).distinct()
     found = _joined(found, confirm(tries, sets, percent))
     # A link between two components has an end outside that of the centre.
-    apart = (_between(central.select(F.col("a").alias("of"), F.col("centre").alias("a"), "b"), found)
-             .select(F.col("of").alias("a"), F.col("b").alias("next")).checkpoint())
+    apart = stored(_between(central.select(F.col("a").alias("of"), F.col("centre").alias("a"), "b"), found)
+                   .select(F.col("of").alias("a"), F.col("b").alias("next")))
     meetings = _meetings(members, apart, of_members, common, percent)
     found = _joined(found, confirm(alike(_between(meetings, found)), of_members, percent))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelframe.llm import exact_dedup, mixing, near_dedup, packing, repeated_text, sharding
+from panelframe.llm import common, exact_dedup, mixing, near_dedup, packing, repeated_text, sharding
 
 SCHEMA = "doc_id long, text string, source string, kept string"  # "kept" clashes with a result column
 
@@ -180,6 +180,24 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, odd, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("broadcast_rows", [10_000, 0])
+def test_components_of_few_links_stay_in_few_partitions(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(common, "BROADCAST_ROWS", broadcast_rows)
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(4 * cores), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    chains = [(i, i + 1) for i in range(0, 9)] + [(20, 12), (12, 31), (31, 11), (20, 31), (20, 12)]
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = near_dedup.components(spark.createDataFrame(chains, "a long, b long"))
+        assert found.rdd.getNumPartitions() <= cores
+        assert {r.id: r.component for r in found.collect()} == {i: 0 for i in range(1, 10)} | {12: 11, 20: 11, 31: 11}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_repeated_passages_go_as_a_search_of_all_stretches_says(spark, odd, empty):
     rng, passage, texts = random.Random(8), " ".join(words(99, 25)), []
     for i in range(40):
